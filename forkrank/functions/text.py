@@ -42,17 +42,21 @@ def tokenize(text: Column) -> Column:
 
 
 def ngrams(tokens: Column, n: int) -> Column:
-    """Runs of ``n`` adjacent tokens joined by one space; [] when too short."""
-    size = F.size(tokens)
-    grams = F.transform(
-        F.sequence(F.lit(1), size - n + 1),
-        lambda i: F.array_join(F.slice(tokens, i, n), " "),
-    )
-    return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
+    """Runs of ``n`` adjacent tokens joined by one space; [] when too short.
+
+    Built from ``n`` shifted slices zipped together, so the lambda touches
+    only its own element and the cost stays linear in the token count."""
+    if n == 1:
+        return tokens
+    length = F.greatest(F.size(tokens) - n + 1, F.lit(0))
+    shifted = [F.slice(tokens, k, length) for k in range(1, n + 1)]
+    zipped = F.arrays_zip(*shifted)
+    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(n)]))
+    return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
 def ngrams_upto(tokens: Column, n: int) -> Column:
-    """Distinct n-grams of every order 1..n of a token array."""
+    """Distinct n-grams of every order 1..n of a token array column."""
     return F.array_distinct(F.flatten(F.array(*[ngrams(tokens, k) for k in range(1, n + 1)])))
 
 
@@ -64,6 +68,7 @@ def content_tokens(text: Column, stop_terms: Iterable[str], min_len: int = 3) ->
     pieces = F.split(F.coalesce(text, F.lit("")), r"(?U)\s+")
     cleaned = F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, "[^A-Za-z0-9]", "")))
     stop_array = F.array(*[F.lit(s) for s in stops]) if stops else F.array().cast("array<string>")
+    # The stop list is a literal, so the lambda reads only its own element.
     return F.filter(
         cleaned,
         lambda t: (F.length(t) >= min_len) & ~F.array_contains(stop_array, t),

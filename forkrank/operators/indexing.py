@@ -38,15 +38,15 @@ def ordered_index(df: DataFrame, order: Sequence[Column], out: str,
     n = _num_partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
-    positioned = (ranged.withColumn("_mid", mid)
-                  .withColumn("_pid", F.shiftright(F.col("_mid"), _POSITION_BITS))
-                  .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    sizes = positioned.groupBy("_pid").agg(F.count("*").alias("_size"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (positioned.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, (F.col("_offset") + F.col("_pos")).cast("int"))
-            .drop("_mid", "_pid", "_pos", "_offset"))
+    positioned = (ranged.withColumn("__oi_mid", mid)
+                  .withColumn("__oi_pid", F.shiftright(F.col("__oi_mid"), _POSITION_BITS))
+                  .withColumn("__oi_pos", F.col("__oi_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
+    sizes = positioned.groupBy("__oi_pid").agg(F.count("*").alias("__oi_size"))
+    before = Window.orderBy("__oi_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__oi_pid", F.coalesce(F.sum("__oi_size").over(before), F.lit(0)).alias("__oi_offset"))
+    return (positioned.join(F.broadcast(offsets), "__oi_pid")
+            .withColumn(out, (F.col("__oi_offset") + F.col("__oi_pos")).cast("int"))
+            .drop("__oi_mid", "__oi_pid", "__oi_pos", "__oi_offset"))
 
 
 def dense_index(keys: DataFrame, key: str, out: str, num_partitions: int | None = None) -> DataFrame:
