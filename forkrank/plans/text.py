@@ -147,3 +147,14 @@ def approx_top_terms(spark: SparkSession, source_dir: str) -> DataFrame:
              .where(F.col("_r") <= TOP_TERMS))
     ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("stars").orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= TOP_TERMS).select("stars", "rank", "term", "count_estimate")
+
+
+def approx_distinct_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business: exact distinct reviews and a HyperLogLog++ estimate of
+    distinct reviewers (2% relative standard deviation).  Both are grouped
+    aggregates with partial aggregation, so a hot business costs no more
+    than a cold one."""
+    (reviews,) = tables(spark, source_dir, "reviews")
+    return reviews.groupBy("business_id").agg(
+        F.countDistinct("review_id").alias("exact_reviews"),
+        F.approx_count_distinct("user_id", rsd=0.02).cast("double").alias("users_estimate"))
