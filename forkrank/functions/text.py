@@ -21,6 +21,15 @@ CLEAN_PATTERN = r"[\x{21}-\x{40}\x{5B}\x{5D}-\x{60}\x{7B}-\x{7E}\r\t\n]"
 TOKEN_SPLIT = r"[ \t\n\r\x{0B}\f]"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    The optimizer may inline a projected column into every place that uses
+    it; binding through a one-element ``transform`` keeps an expensive
+    value (tokens of a long text, say) from being recomputed for each use."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def strip_text(text: Column) -> Column:
     """Delete punctuation, digits and line breaks; null text counts as ''."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), CLEAN_PATTERN, "")
@@ -32,13 +41,12 @@ def tokenize(text: Column) -> Column:
     Leading and inner empty tokens stay and trailing ones go, so ``''``
     gives ``['']`` and a text of only white space gives ``[]``.
     """
-    low = F.lower(F.coalesce(text, F.lit("")))
-    stripped = F.regexp_replace(low, TOKEN_SPLIT + "+$", "")
-    return (
-        F.when(low == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, TOKEN_SPLIT))
-    )
+    def split(low: Column) -> Column:
+        return let(F.regexp_replace(low, TOKEN_SPLIT + "+$", ""), lambda stripped: (
+            F.when(low == "", F.array(F.lit("")))
+            .when(stripped == "", F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, TOKEN_SPLIT))))
+    return let(F.lower(F.coalesce(text, F.lit(""))), split)
 
 
 def ngrams(tokens: Column, n: int) -> Column:
@@ -56,8 +64,8 @@ def ngrams(tokens: Column, n: int) -> Column:
 
 
 def ngrams_upto(tokens: Column, n: int) -> Column:
-    """Distinct n-grams of every order 1..n of a token array column."""
-    return F.array_distinct(F.flatten(F.array(*[ngrams(tokens, k) for k in range(1, n + 1)])))
+    """Distinct n-grams of every order 1..n of a token array."""
+    return let(tokens, lambda t: F.array_distinct(F.flatten(F.array(*[ngrams(t, k) for k in range(1, n + 1)]))))
 
 
 def content_tokens(text: Column, stop_terms: Iterable[str], min_len: int = 3) -> Column:

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkrank.config import ensure_checkpoint_dir
 from forkrank.functions.text import binary_label, ngrams_upto, strip_text, tokenize
 
 
@@ -33,10 +34,9 @@ def text_key(text: Column, stars: Column) -> Column:
 def with_terms(df: DataFrame, text: str, n: int, out: str = "terms") -> DataFrame:
     """Adds the distinct n-grams of orders 1..n of the cleaned, tokenised text.
 
-    Tokens are projected first so that the n-gram expression works on a
-    column, not on a repeated copy of the tokenizer."""
-    return (df.withColumn("_tokens", tokenize(strip_text(F.col(text))))
-            .withColumn(out, ngrams_upto(F.col("_tokens"), n)).drop("_tokens"))
+    The tokens are bound once (``let``), so the n-gram expression never
+    repeats the tokenizer."""
+    return df.withColumn(out, ngrams_upto(tokenize(strip_text(F.col(text))), n))
 
 
 def labelled_corpus(reviews: DataFrame) -> DataFrame:
@@ -77,9 +77,13 @@ def fit_text_classifier(train: DataFrame, n: int = 2, smoothing: float = 1.0,
     class_sizes = {r["label"]: r["n"] for r in docs.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n0, n1 = class_sizes.get(0, 0), class_sizes.get(1, 0)
     total = n0 + n1
+    ensure_checkpoint_dir(train.sparkSession)
+    # The term counts are the model: they are checkpointed once and then
+    # serve both the normalising sums and every later scoring join.
     counts = (docs.select("label", F.explode("terms").alias("term"))
               .groupBy("term")
-              .agg(F.count_if(F.col("label") == 0).alias("d0"), F.count_if(F.col("label") == 1).alias("d1")))
+              .agg(F.count_if(F.col("label") == 0).alias("d0"), F.count_if(F.col("label") == 1).alias("d1"))
+              .checkpoint(eager=True))
     sums = counts.agg(F.count("*").alias("v"), F.sum("d0").alias("s0"), F.sum("d1").alias("s1")).first()
     v, s0, s1 = int(sums["v"]), int(sums["s0"] or 0), int(sums["s1"] or 0)
     denom0, denom1 = s0 + smoothing * v, s1 + smoothing * v
