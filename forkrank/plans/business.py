@@ -152,3 +152,22 @@ def flatten_business_records(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = B.parsed_documents(docs).where(F.col("valid")).select("oid", "v")
     return flatten_records(valid, "v", keep=["oid"])
 
+
+
+def restaurant_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per restaurant and month: distinct reviews, mean stars, and the change
+    in mean stars against the restaurant's previous reviewed month.
+
+    Reviews are aggregated per (business, month) first, so the window that
+    compares consecutive months sees one row per month of one business."""
+    from pyspark.sql import Window
+    docs, reviews = tables(spark, source_dir, "business_docs", "reviews")
+    restaurants = B.select_restaurants(docs)
+    monthly = (distinct_reviews(reviews.select("review_id", "business_id", "stars", "date"))
+               .join(restaurants, "business_id", "left_semi")
+               .withColumn("month", F.date_trunc("month", F.try_to_date("date")).cast("date"))
+               .where(F.col("month").isNotNull())
+               .groupBy("business_id", "month")
+               .agg(F.count("*").alias("reviews"), F.avg("stars").alias("mean_stars")))
+    previous = Window.partitionBy("business_id").orderBy("month")
+    return monthly.withColumn("change", F.col("mean_stars") - F.lag("mean_stars").over(previous))
