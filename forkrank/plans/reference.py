@@ -3,7 +3,8 @@
 Each file in ``sql/`` computes one job's result over the raw tables
 registered as views under their table names.  Business-document queries
 share ``businesses_view.sql``, which builds the one-document-per-business
-``flags`` relation they select from.  The test-suite runs these against
+``flags`` relation they select from; jobs over rated reviews share
+``_rated_reviews_prefix.sql`` (the ``rated`` relation).  The test-suite runs these against
 the same Parquet files and compares with the Spark jobs.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from importlib import resources
 
 BUSINESS_PREFIX = "businesses_view"
+RATED_PREFIX = "_rated_reviews_prefix"
 
 # Which SQL file states which job, and whether it needs the business prefix.
 JOB_SQL = {
@@ -30,6 +32,17 @@ JOB_SQL = {
     "takeout_flag_counts": ("takeout_states", True),
     "distinct_categories": ("category_usage", True),
     "restaurant_review_summary": ("restaurant_activity", True),
+    "restaurant_attribute_counts": ("attribute_states", True),
+    "restaurant_cooccurring_categories": ("restaurant_category_usage", True),
+    "categories_outside_restaurants": ("outside_category_usage", True),
+    "clean_review_text": ("cleaned_review_text", False),
+    "distinct_texts_by_rating": ("cleaned_texts_per_rating", False),
+    "combine_feedback": ("feedback_union", False),
+    "subsample_ratings": ("review_subsamples", False),
+    "update_id_maps": ("extended_user_index", False),
+    "index_reviews": ("indexed_reviews", False),
+    "prediction_coverage": ("cold_start_coverage", "rated"),
+    "item_mean_baseline_rmse": ("business_mean_error", "rated"),
 }
 
 
@@ -39,6 +52,8 @@ def sql_text(name: str) -> str:
 
 def reference_sql(job: str) -> str:
     """The reference SQL of ``job``."""
-    name, needs_prefix = JOB_SQL[job]
+    name, prefix = JOB_SQL[job]
     body = sql_text(name)
-    return (sql_text(BUSINESS_PREFIX) + body) if needs_prefix else body
+    if prefix == "rated":
+        return sql_text(RATED_PREFIX) + body
+    return (sql_text(BUSINESS_PREFIX) + body) if prefix else body

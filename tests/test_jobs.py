@@ -27,7 +27,7 @@ def _rows(rows):
 
 def _job(name):
     from forkrank.plans import business
-    for module in (business, ratings, sentiment, text):
+    for module in (business, ratings, recommend, sentiment, text):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
