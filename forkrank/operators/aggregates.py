@@ -1,0 +1,30 @@
+"""Small aggregate and ordering helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def count_where(df: DataFrame, **predicates: Column) -> DataFrame:
+    """One row: ``total`` and one filtered count per named predicate, all
+    from a single scan and a single aggregate."""
+    return df.agg(F.count("*").alias("total"),
+                  *[F.count_if(p).alias(name) for name, p in predicates.items()])
+
+
+def dedupe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows over ``cols``."""
+    return df.select(*cols).distinct()
+
+
+def first_rows(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows in a stated order (a bounded top-k)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def distinct_elements(df: DataFrame, arr: Column, out: str = "value") -> DataFrame:
+    """Distinct non-null elements of an array column."""
+    return df.select(F.explode(arr).alias(out)).where(F.col(out).isNotNull()).distinct()
