@@ -105,7 +105,9 @@ def classify_text(model: NaiveBayesModel, df: DataFrame, n: int = 2, text: str =
     ``prob_1 = 1 / (1 + e^(raw0 - raw1))``; prediction is 1 when raw1 > raw0."""
     k = key if key is not None else F.md5(F.coalesce(F.col(text), F.lit("")))
     keyed = df.withColumn("_key", k)
-    exploded = (with_terms(keyed.select("_key", text), text, n).select("_key", F.explode("terms").alias("term"))
+    # Terms are taken once per distinct text: rows repeating a text share its key.
+    texts = keyed.select("_key", text).dropDuplicates(["_key"])
+    exploded = (with_terms(texts, text, n).select("_key", F.explode("terms").alias("term"))
                 .join(model.terms, "term", "inner"))
     sums = exploded.groupBy("_key").agg(F.sum("log_p0").alias("_l0"), F.sum("log_p1").alias("_l1"))
     scored = (keyed.join(sums, "_key", "left")

@@ -43,6 +43,7 @@ JOB_SQL = {
     "index_reviews": ("indexed_reviews", False),
     "prediction_coverage": ("cold_start_coverage", "rated"),
     "item_mean_baseline_rmse": ("business_mean_error", "rated"),
+    "naive_bayes_scores": ("naive_bayes_validation_scores", False),
 }
 
 

@@ -17,7 +17,7 @@ TABLES = ["business_docs", "reviews", "tips", "shell_lines", "lexicon", "stop_te
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, 6)
     return v
 
 

@@ -141,8 +141,12 @@ def test_naive_bayes_matches_brute_force(spark):
     texts = ["great food", "awful staff", "unseen words only", "", "slow   bad"]
     df = spark.createDataFrame(train, "text string, label int")
     model = NB.fit_text_classifier(df, n=2)
-    scored = NB.classify_text(model, spark.createDataFrame([(t,) for t in texts], "text string"), n=2)
-    got = {r["text"]: r["prob_1"] for r in scored.collect()}
+    # A text repeated on two rows must score as if it were alone.
+    rows = [(t, i) for i, t in enumerate(texts)] + [("great food", 99)]
+    scored = NB.classify_text(model, spark.createDataFrame(rows, "text string, row int"), n=2).collect()
+    assert len(scored) == len(rows)
+    got = {r["text"]: r["prob_1"] for r in scored}
+    assert len({r["prob_1"] for r in scored if r["text"] == "great food"}) == 1
     want = brute_force_nb(train, texts, 2)
     for t, w in zip(texts, want):
         assert got[t] == pytest.approx(w, rel=1e-9)
