@@ -22,15 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkrank.config import ensure_checkpoint_dir
-from forkrank.operators.metrics import is_scored, rmse_expr
+from forkrank.operators.metrics import rmse_expr
 
 
 def fit_recommender(ratings: DataFrame, rank: int = 10, reg: float = 1.0, max_iter: int = 10,
                     nonnegative: bool = True, user_col: str = "user_ix", item_col: str = "biz_ix",
-                    rating_col: str = "stars", seed: int = 42, blocks: int = 10,
+                    rating_col: str = "stars", seed: int = 42, blocks: int | None = None,
                     checkpoint_interval: int = 10) -> ALSModel:
-    """Fit ALS on ``(user, item, rating)`` rows; predictions for unseen ids are NaN."""
+    """Fit ALS on ``(user, item, rating)`` rows; predictions for unseen ids are NaN.
+
+    ``blocks`` (user and item partitions of the factor matrices) defaults to
+    the cluster's parallelism, at least 10, so that the per-iteration factor
+    shuffles spread over every core."""
     ensure_checkpoint_dir(ratings.sparkSession)
+    if blocks is None:
+        blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, regParam=reg, maxIter=max_iter, nonnegative=nonnegative,
               userCol=user_col, itemCol=item_col, ratingCol=rating_col,
               coldStartStrategy="nan", seed=seed, numUserBlocks=blocks, numItemBlocks=blocks,
