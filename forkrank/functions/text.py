@@ -68,6 +68,40 @@ def ngrams_upto(tokens: Column, n: int) -> Column:
     return let(tokens, lambda t: F.array_distinct(F.flatten(F.array(*[ngrams(t, k) for k in range(1, n + 1)]))))
 
 
+def _normalised(text: Column) -> Column:
+    """Cleaned, lower-cased text with the remaining separators (vertical tab,
+    form feed) turned into spaces."""
+    return F.regexp_replace(F.lower(strip_text(text)), r"[\x{0B}\f]", " ")
+
+
+def _grams_of_normalised(low: Column, n: int) -> Column:
+    stripped = F.regexp_replace(low, " +$", "")
+    if n == 1:
+        return (F.when(low == "", F.array(F.lit("")))
+                .when(stripped == "", F.array().cast("array<string>"))
+                .otherwise(F.split(stripped, " ")))
+    pattern = "(?:^|(?<= ))(?=([^ ]*" + "(?: [^ ]*)" * (n - 1) + "))"
+    return F.regexp_extract_all(stripped, F.lit(pattern), 1)
+
+
+def text_ngrams(text: Column, n: int) -> Column:
+    """n-grams of the cleaned, tokenised ``text`` straight from the string.
+
+    Equal to ``ngrams(tokenize(strip_text(text)), n)``: after cleaning, the
+    only token separators left are space, vertical tab and form feed, so
+    they are normalised to spaces and every run of n tokens is captured by
+    a zero-width lookahead at each token start.  One JVM regex pass replaces
+    the per-element array functions, several times faster on long texts."""
+    return let(_normalised(text), lambda low: _grams_of_normalised(low, n))
+
+
+def text_terms(text: Column, n: int) -> Column:
+    """Distinct n-grams of every order 1..n of the cleaned, tokenised text;
+    the text is cleaned once for all orders."""
+    return let(_normalised(text), lambda low: F.array_distinct(
+        F.flatten(F.array(*[_grams_of_normalised(low, k) for k in range(1, n + 1)]))))
+
+
 def content_tokens(text: Column, stop_terms: Iterable[str], min_len: int = 3) -> Column:
     """Lower-case content words: split at Unicode white space, keep ASCII
     letters and digits of each piece, drop short pieces and stop words.

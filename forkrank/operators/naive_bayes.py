@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkrank.config import ensure_checkpoint_dir
-from forkrank.functions.text import binary_label, ngrams_upto, strip_text, tokenize
+from forkrank.functions.text import binary_label, text_terms
 
 
 def text_key(text: Column, stars: Column) -> Column:
@@ -34,9 +34,8 @@ def text_key(text: Column, stars: Column) -> Column:
 def with_terms(df: DataFrame, text: str, n: int, out: str = "terms") -> DataFrame:
     """Adds the distinct n-grams of orders 1..n of the cleaned, tokenised text.
 
-    The tokens are bound once (``let``), so the n-gram expression never
-    repeats the tokenizer."""
-    return df.withColumn(out, ngrams_upto(tokenize(strip_text(F.col(text))), n))
+    The grams come from one regex pass per order over the cleaned text."""
+    return df.withColumn(out, text_terms(F.col(text), n))
 
 
 def labelled_corpus(reviews: DataFrame) -> DataFrame:

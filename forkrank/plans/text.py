@@ -55,9 +55,9 @@ def tokenize_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def text_ngrams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word n-grams of orders one and two per review."""
-    toks = tokenize_text(spark, source_dir)
-    rows = F.array(*[F.struct(F.lit(n).alias("n"), X.ngrams(F.col("tokens"), n).alias("grams")) for n in (1, 2)])
-    return toks.select("review_id", F.inline(rows))
+    reviews = _reviews(spark, source_dir).select("review_id", "text")
+    rows = F.array(*[F.struct(F.lit(n).alias("n"), X.text_ngrams(F.col("text"), n).alias("grams")) for n in (1, 2)])
+    return reviews.select("review_id", F.inline(rows))
 
 
 def dedupe_labelled_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,3 +76,15 @@ def test_printed_ids_are_parsed_not_sliced(spark):
              '{ "business_id" : "" }', '{ "business_id" : "b9", "n": 1 }', '{ "business_id" : 5 }']
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert [r[0] for r in df.select(extract_id(F.col("line"))).collect()] == ["b7", None, "x", None, None, None, None]
+
+
+def test_regex_ngrams_equal_token_ngrams(spark):
+    # Made-up texts with odd spacing, control characters, accents and empties.
+    texts = [" A  b c  ", "", "  ", "a\x0bb\x0cc d", "x", "a b ", " a", "é! ü\tq", "Hi!!\r\n42 there  you\x0b",
+             "one two three four", "\f\f"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for n in (1, 2, 3):
+        slow = X.ngrams(X.tokenize(X.strip_text(F.col("text"))), n)
+        fast = X.text_ngrams(F.col("text"), n)
+        rows = df.select(slow.alias("s"), fast.alias("f")).collect()
+        assert all(r["s"] == r["f"] for r in rows), n
