@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forkrank.operators.indexing import dense_index, id_universe
 from forkrank.sources.tables import REVIEW_COLUMNS, TIP_COLUMNS

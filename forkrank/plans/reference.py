@@ -44,6 +44,10 @@ JOB_SQL = {
     "prediction_coverage": ("cold_start_coverage", "rated"),
     "item_mean_baseline_rmse": ("business_mean_error", "rated"),
     "naive_bayes_scores": ("naive_bayes_validation_scores", False),
+    "tokenize_text": ("review_tokens", False),
+    "text_ngrams": ("review_ngrams", False),
+    "term_presence_vocabulary": ("presence_vocabulary", False),
+    "index_tips": ("indexed_tips", False),
 }
 
 

@@ -4,7 +4,6 @@ import os
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from forkrank.operators import recommender as R
 from forkrank.plans import ingest, ratings, recommend, sentiment, text

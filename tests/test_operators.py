@@ -150,3 +150,13 @@ def test_naive_bayes_matches_brute_force(spark):
     want = brute_force_nb(train, texts, 2)
     for t, w in zip(texts, want):
         assert got[t] == pytest.approx(w, rel=1e-9)
+
+
+def test_flatten_one_level(spark):
+    from forkrank.operators.flatten import flatten_records
+    docs = ['{"c":["x","y"],"h":{"m":"9","p":{"q":1}}}', '{"c":[],"n":2,"s":null}']
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id long, doc string") \
+        .select("id", parse_document(F.col("doc")).alias("v"))
+    rows = {r["id"]: r.asDict() for r in flatten_records(df, "v", keep=["id"]).collect()}
+    assert rows[0]["c"] == "x,y" and rows[0]["h_m"] == "9" and rows[0]["h_p"] == '{"q":1}'
+    assert rows[1]["c"] == "" and rows[1]["n"] == "2" and rows[1]["s"] is None and rows[1]["h_m"] is None
