@@ -4,7 +4,8 @@ Each file in ``sql/`` computes one job's result over the raw tables
 registered as views under their table names.  Business-document queries
 share ``businesses_view.sql``, which builds the one-document-per-business
 ``flags`` relation they select from; jobs over rated reviews share
-``_rated_reviews_prefix.sql`` (the ``rated`` relation).  The test-suite runs these against
+``_rated_reviews_prefix.sql`` (the ``rated`` relation) and topic-model inputs
+share ``_content_tokens_prefix.sql`` (the ``content`` relation).  The test-suite runs these against
 the same Parquet files and compares with the Spark jobs.
 """
 
@@ -14,6 +15,7 @@ from importlib import resources
 
 BUSINESS_PREFIX = "businesses_view"
 RATED_PREFIX = "_rated_reviews_prefix"
+CONTENT_PREFIX = "_content_tokens_prefix"
 
 # Which SQL file states which job, and whether it needs the business prefix.
 JOB_SQL = {
@@ -48,6 +50,8 @@ JOB_SQL = {
     "text_ngrams": ("review_ngrams", False),
     "term_presence_vocabulary": ("presence_vocabulary", False),
     "index_tips": ("indexed_tips", False),
+    "content_tokens": ("review_content_tokens", "content"),
+    "term_count_vocabulary": ("count_vocabulary", "content"),
 }
 
 
@@ -61,4 +65,6 @@ def reference_sql(job: str) -> str:
     body = sql_text(name)
     if prefix == "rated":
         return sql_text(RATED_PREFIX) + body
+    if prefix == "content":
+        return sql_text(CONTENT_PREFIX) + body
     return (sql_text(BUSINESS_PREFIX) + body) if prefix else body
