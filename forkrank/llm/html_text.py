@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forkrank.llm.arrow import each
+
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -130,6 +132,6 @@ def extract_main_text(html: Column) -> Column:
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([main_text(page) for page in pages.to_pylist()], pa.string())
+        return pa.array([main_text(page) for page in each(pages)], pa.string())
 
     return extract(html)

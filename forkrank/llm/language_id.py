@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from forkrank.llm.arrow import each
 from forkrank.llm.memo import Memo
 
 UNDETERMINED = "und"
@@ -120,7 +121,7 @@ def identify_language(text: Column, filters: LanguageFilters) -> Column:
 
     @F.arrow_udf("struct<language: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
-        found = [detector.detect(t) for t in texts.to_pylist()]
+        found = [detector.detect(t) for t in each(texts)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 

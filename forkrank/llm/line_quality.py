@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkrank.llm.arrow import each
+
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
 MIN_WORDS = 50
@@ -154,11 +156,11 @@ def judge_lines(text: Column, model: LineModel) -> Column:
     null counts as empty: all 0."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+    judged = pa.struct([*((n, pa.int64()) for n in names), ("content_share", pa.float64())])
+
     @F.arrow_udf("struct<" + ", ".join(f"{n}: bigint" for n in names) + ", content_share: double>")
     def judge(texts: pa.Array) -> pa.Array:
-        rows = texts.to_pylist()
-        counts = list(zip(*map(base_counts, rows))) or [()] * len(names)
-        return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in counts),
-                                           pa.array([content_share(t, model) for t in rows], pa.float64())], [*names, "content_share"])
+        rows = [(*base_counts(t), content_share(t, model)) for t in each(texts)]
+        return pa.array([dict(zip([*names, "content_share"], row)) for row in rows], judged)
 
     return judge(text)

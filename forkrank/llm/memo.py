@@ -13,7 +13,7 @@ class Memo(dict):
     that are asked for again move over, the rest is forgotten at the next turn.
     """
 
-    def __init__(self, compute: Callable[[str], object], max_entries: int = 200_000, max_key: int = 48):
+    def __init__(self, compute: Callable[[str], object], max_entries: int = 60_000, max_key: int = 48):
         super().__init__()
         self._compute, self._max_entries, self._max_key = compute, max_entries, max_key
         self._older: dict = {}

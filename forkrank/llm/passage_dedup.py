@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from forkrank.llm.arrow import each
+
 MIN_WORDS = 25
 _sentences = re.compile(r"(?:[^.!?\n]+|[.!?]+(?=[^\s.!?]))+[.!?]*").finditer
 _words = re.compile(r"\w+").findall
@@ -54,7 +56,7 @@ def repeated_spans(text: str, elsewhere: set[int], min_words: int) -> list[tuple
 def _digests(text: Column) -> Column:
     @F.arrow_udf("array<bigint>")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([list({u[3] for u in _units(t)}) if t else [] for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([list({u[3] for u in _units(t)}) if t else [] for t in each(texts)], pa.list_(pa.int64()))
 
     return digests(text)
 
@@ -63,7 +65,7 @@ def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
     def cut(texts: pa.Array, digests: pa.Array) -> pa.Array:
         kept, removed = [], []
-        for t, d in zip(texts.to_pylist(), digests.to_pylist()):
+        for t, d in zip(each(texts), each(digests)):
             spans = repeated_spans(t, set(d or ()), min_words) if t else []
             edges = [0, *(x for span in spans for x in span), len(t or "")]
             kept.append(t if not spans else "".join(t[a:b] for a, b in zip(edges[::2], edges[1::2])).strip())

@@ -17,6 +17,7 @@ from __future__ import annotations
 import codecs
 import functools
 import re
+from collections import defaultdict
 from itertools import chain
 
 import ahocorasick
@@ -25,11 +26,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from forkrank.llm.arrow import each
 from forkrank.llm.memo import Memo
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNKNOWN_SURFACE = " ⁇ "
+MAX_PAIRS = 250_000
 
 
 def _replace_one_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -59,17 +62,18 @@ class PieceCodec:
         if not kinds or self.begin is None or self.end is None:
             raise ValueError("the model has no begin and end pieces")
         self.alphabet = {c for piece in self.ids for c in piece}
-        self.longest = ahocorasick.Automaton()
+        self.pieces = ahocorasick.Automaton()
         for piece in self.ids:
-            self.longest.add_word(piece, piece)
-        self.longest.make_automaton()
+            self.pieces.add_word(piece, piece)
+        self.pieces.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
         words, parts = self._cuts()
         self.words, self.parts = re.compile(words).findall, re.compile(parts).findall
-        self.compatible = functools.lru_cache(maxsize=400_000)(self._compatible)
+        self.followers: dict[str, dict[str, bool]] = defaultdict(dict)  # of each piece, whether another may follow
+        self.pairs_known = 0
         self.packed_ids = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
-        self.packed_parts = Memo(self._encode_part, max_entries=150_000)
-        self.packed_words = Memo(lambda word: b"".join(map(self.packed_parts.__getitem__, self.parts(word))), max_entries=150_000)
+        self.packed_parts = Memo(self._encode_part, max_entries=120_000)
+        self.packed_words = Memo(lambda word: b"".join(map(self.packed_parts.__getitem__, self.parts(word))), max_entries=30_000)
         self.surfaces = [self._surface(p) for p in proto.pieces]
         self.spaced_ids = {i for piece, i in self.ids.items() if piece[0] == SPACE}
         self.control_ids = {i for i, p in enumerate(proto.pieces) if p.type == CONTROL}
@@ -111,29 +115,42 @@ class PieceCodec:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def _compatible(self, left: str, right: str) -> bool:
-        """Whether merging the two pieces' text alone gives back these two."""
-        return self.merge(left + right) == ([left, right] if left else [right])
+        """Whether merging the two pieces' text alone gives back these two; remembered for next time."""
+        if self.pairs_known >= MAX_PAIRS:
+            for known in self.followers.values():
+                known.clear()
+            self.pairs_known = 0
+        self.pairs_known += 1
+        fits = self.merge(left + right) == ([left, right] if left else [right])
+        self.followers[left][right] = fits
+        return fits
 
     def _backtrack(self, text: str) -> list[str]:
         """Pieces of ``text``, all of whose characters are pieces."""
-        if text in self.ids and self.compatible("", text):
-            return [text]
-        longest, shorter, compatible, size = self.longest.iter_long, self.shorter, self.compatible, len(text)
-        found = [""]
+        shorter, size, longest = self.shorter, len(text), {}
+        for last, piece in self.pieces.iter(text):
+            longest[last + 1 - len(piece)] = piece  # later ends are longer
+        found, followers = [""], self.followers[""]
         open_positions = (1 << (size + 1)) - 1
-        at, candidate = 0, next(longest(text))[1]
+        at, candidate = 0, longest[0]
         while True:
             end = at + len(candidate)
-            if open_positions >> end & 1 and compatible(found[-1], candidate):
+            fits = False
+            if open_positions >> end & 1:
+                fits = followers.get(candidate)
+                if fits is None:
+                    fits = self._compatible(found[-1], candidate)
+            if fits:
                 found.append(candidate)
                 if end == size:
                     return found[1:]
-                at, candidate = end, next(longest(text, end))[1]
+                at, followers, candidate = end, self.followers[candidate], longest[end]
             elif shorter[candidate]:
                 candidate = shorter[candidate]
             else:
                 open_positions &= ~(1 << at)
                 candidate = found.pop()
+                followers = self.followers[found[-1]]
                 at -= len(candidate)
 
     def _encode_part(self, part: str) -> bytes:
@@ -173,12 +190,15 @@ def read_model(path: str) -> bytes:
 
 
 def encode_pieces(text: Column, model: bytes) -> Column:
-    """Ids of each whole text, begin and end included, as packed little-endian
-    unsigned 32-bit integers (the layout of token files).  Null counts as empty."""
+    """``struct<ids, text>`` of each whole text: its ids, begin and end included,
+    as packed little-endian unsigned 32-bit integers (the layout of token
+    files), and the text that these ids decode to.  Null counts as empty."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids: binary, text: string>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_codec(model).encode, texts.to_pylist()), pa.binary())
+        codec = _codec(model)
+        ids = pa.array(map(codec.encode, each(texts)), pa.binary())
+        return pa.StructArray.from_arrays([ids, pa.array(map(codec.decode, each(ids)), pa.string())], ["ids", "text"])
 
     return encode(text)
 
@@ -189,7 +209,7 @@ def decode_pieces(packed: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pa.array((None if r is None else codec.decode(r) for r in rows.to_pylist()), pa.string())
+        return pa.array((None if r is None else codec.decode(r) for r in each(rows)), pa.string())
 
     return decode(packed)
 

@@ -29,10 +29,9 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     model = piece_model()
     documents = load_table(spark, source_dir, "documents")
-    ids = documents.select("doc_id", piece_codec.encode_pieces(F.col("text"), model).alias("ids"))
-    both = ids.select("doc_id", "ids", piece_codec.decode_pieces(F.col("ids"), model).alias("decoded"))
-    return both.select("doc_id", piece_codec.piece_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = documents.select("doc_id", piece_codec.encode_pieces(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", piece_codec.piece_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from forkrank.llm.arrow import each
 from forkrank.llm.memo import Memo
 
 _parts = re.compile(r"\w+|[^\w\s]").findall
@@ -95,9 +96,7 @@ def count_pieces(text: Column, model: bytes) -> Column:
     @F.arrow_udf("struct<n_words: bigint, n_tokens: bigint>")
     def count(texts: pa.Array) -> pa.Array:
         tokens = piece_counter(model).by_chunk
-        chunks = [_words(t) if t else () for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array(map(len, chunks), pa.int64()),
-                                           pa.array([sum(map(tokens.__getitem__, c)) for c in chunks], pa.int64())],
-                                          ["n_words", "n_tokens"])
+        rows = [(len(chunks), sum(map(tokens.__getitem__, chunks))) for chunks in (_words(t or "") for t in each(texts))]
+        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], ["n_words", "n_tokens"])
 
     return count(text)

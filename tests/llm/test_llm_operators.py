@@ -28,14 +28,14 @@ def test_encoding_equals_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     texts = ODD_TEXTS + random_texts(3000)
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    packed = rows.select("id", piece_codec.encode_pieces(F.col("text"), piece_model()).alias("ids"))
-    found = packed.select("id", "ids", piece_codec.decode_pieces(F.col("ids"), piece_model()).alias("decoded"),
+    packed = rows.select("id", piece_codec.encode_pieces(F.col("text"), piece_model()).alias("found")).select("id", "found.*")
+    found = packed.select("id", "ids", "text", piece_codec.decode_pieces(F.col("ids"), piece_model()).alias("decoded"),
                           piece_codec.piece_count(F.col("ids")).alias("n")).collect()
     assert len(found) == len(texts)
     for row in found:
         ids = [1, *library.encode(texts[row.id] or ""), 2]
         assert np.frombuffer(bytes(row.ids), "<u4").tolist() == ids
-        assert (row.n, row.decoded) == (len(ids), library.decode(ids))
+        assert (row.n, row.decoded, row.text) == (len(ids), *[library.decode(ids)] * 2)
 
 
 def test_decoding_arbitrary_ids_equals_the_library():
