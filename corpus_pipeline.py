@@ -46,10 +46,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def encoded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Packed token ids of each text, their number, and whether they decode to it."""
-    model = piece_model()
-    ids = docs.select("doc_id", "lang", "source", "text", piece_codec.encode_pieces(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", "lang", "source", piece_codec.piece_count(F.col("ids")).alias("n_tokens"), "ids",
-                      (piece_codec.decode_pieces(F.col("ids"), model) == F.col("text")).alias("decodes"))
+    found = docs.withColumn("__found", piece_codec.encode_pieces(F.col("text"), piece_model()))
+    return found.select("doc_id", "lang", "source", piece_codec.piece_count(F.col("__found.ids")).alias("n_tokens"), "__found.ids",
+                        F.col("text").eqNullSafe(F.col("__found.text")).alias("decodes"))
 
 
 STAGES = [
