@@ -40,7 +40,9 @@ def as_array(v: Column) -> Column:
 def child(v: Column, key: str) -> Column:
     """Value under ``key`` of an object: variant null when the key holds JSON
     null, SQL NULL when the key is missing or ``v`` is not an object."""
-    return F.element_at(as_object(v), F.lit(key))
+    if "'" in key or "\\" in key:  # a variant path cannot quote these
+        return F.element_at(as_object(v), F.lit(key))
+    return F.try_variant_get(v, f"$['{key}']", "variant")
 
 
 def lookup(v: Column, path: Sequence[str]) -> Column:

@@ -42,7 +42,7 @@ def tokenize(text: Column) -> Column:
     gives ``['']`` and a text of only white space gives ``[]``.
     """
     def split(low: Column) -> Column:
-        return let(F.regexp_replace(low, TOKEN_SPLIT + "+$", ""), lambda stripped: (
+        return let(F.regexp_replace(low, TOKEN_SPLIT + r"+\z", ""), lambda stripped: (
             F.when(low == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, TOKEN_SPLIT))))
@@ -63,11 +63,6 @@ def ngrams(tokens: Column, n: int) -> Column:
     return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
-def ngrams_upto(tokens: Column, n: int) -> Column:
-    """Distinct n-grams of every order 1..n of a token array."""
-    return let(tokens, lambda t: F.array_distinct(F.flatten(F.array(*[ngrams(t, k) for k in range(1, n + 1)]))))
-
-
 def _normalised(text: Column) -> Column:
     """Cleaned, lower-cased text with the remaining separators (vertical tab,
     form feed) turned into spaces."""
@@ -75,7 +70,7 @@ def _normalised(text: Column) -> Column:
 
 
 def _grams_of_normalised(low: Column, n: int) -> Column:
-    stripped = F.regexp_replace(low, " +$", "")
+    stripped = F.regexp_replace(low, r" +\z", "")
     if n == 1:
         return (F.when(low == "", F.array(F.lit("")))
                 .when(stripped == "", F.array().cast("array<string>"))

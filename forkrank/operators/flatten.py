@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from forkrank.functions import documents as D
 
-MAX_COLUMNS = 20000
-
 
 def render(value: Column) -> Column:
     """A value as text: strings as they are, string lists joined by ',',
@@ -34,7 +32,10 @@ def render(value: Column) -> Column:
 
 def flatten_records(df: DataFrame, doc: str, keep: Sequence[str] = ()) -> DataFrame:
     """Wide table with one string column per top-level key and one per
-    ``parent_child`` pair, in binary order of the column names."""
+    ``parent_child`` pair, in binary order of the column names.
+
+    Names that would clash with a kept column or another key, in any case of
+    their letters, get ``_2``, ``_3`` and so on, in the keys' binary order."""
     top = D.as_object(F.col(doc))
     entries = df.select(F.explode(top).alias("k", "val"))
     names = (entries.select(
@@ -45,17 +46,17 @@ def flatten_records(df: DataFrame, doc: str, keep: Sequence[str] = ()) -> DataFr
         .select("k", "plain", F.explode_outer("children").alias("c"))
         .select("k", F.when(~F.col("plain"), F.col("c")).alias("c"))
         .distinct())
-    pairs = names.limit(MAX_COLUMNS + 1).collect()
-    if len(pairs) > MAX_COLUMNS:
-        raise ValueError(f"documents hold more than {MAX_COLUMNS} distinct keys")
     columns: dict[str, Column] = {}
-    for row in pairs:
-        k, c = row["k"], row["c"]
-        value = D.child(F.col(doc), k)
-        if c is None:
-            plain = ~D.variant_type(value).startswith("OBJECT")
-            columns[k] = F.when(plain, render(value))
-        else:
-            columns[f"{k}_{c}"] = render(D.child(value, c))
-    ordered = [columns[n].alias(n) for n in sorted(columns) if n not in keep]
-    return df.select(*keep, *ordered)
+    used = {name.lower() for name in keep}
+    pairs = sorted((row["k"], row["c"]) if row["c"] is not None else (row["k"],) for row in names.collect())
+    for key, *inner in pairs:
+        value = D.child(F.col(doc), key)
+        wanted = name = "_".join([key, *inner])
+        number = 1
+        while name.lower() in used:
+            number += 1
+            name = f"{wanted}_{number}"
+        used.add(name.lower())
+        columns[name] = (render(D.child(value, inner[0])) if inner
+                         else F.when(~D.variant_type(value).startswith("OBJECT"), render(value)))
+    return df.select(*keep, *[columns[name].alias(name) for name in sorted(columns)])

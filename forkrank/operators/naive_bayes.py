@@ -11,8 +11,7 @@ term (partially aggregated, so frequent terms do not skew it).  Scoring
 joins each text's distinct terms to the term table; AQE broadcasts the
 table when its measured size is small and otherwise shuffles both sides on
 the term, splitting skewed term partitions.  Unknown terms drop out in the
-join.  Texts are keyed by an MD5 of (stars, text) so that long texts are
-not used as grouping keys.
+join.
 """
 
 from __future__ import annotations
@@ -27,10 +26,6 @@ from forkrank.config import ensure_checkpoint_dir
 from forkrank.functions.text import binary_label, text_terms
 
 
-def text_key(text: Column, stars: Column) -> Column:
-    return F.md5(F.concat(stars.cast("string"), F.lit(":"), F.coalesce(text, F.lit(""))))
-
-
 def with_terms(df: DataFrame, text: str, n: int, out: str = "terms") -> DataFrame:
     """Adds the distinct n-grams of orders 1..n of the cleaned, tokenised text.
 

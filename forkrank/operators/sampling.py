@@ -20,12 +20,6 @@ def split_label(key: Column, seed: int = 42, train_share: float = 0.8,
     return F.when(salted_bucket(f"{seed}:", key) < cut, names[0]).otherwise(names[1])
 
 
-def split_rows(df: DataFrame, key: Column, seed: int = 42, train_share: float = 0.8,
-               out: str = "split", names: tuple[str, str] = ("train", "validation")) -> DataFrame:
-    """Add a split column; each row lands in exactly one set."""
-    return df.withColumn(out, split_label(key, seed, train_share, names))
-
-
 def subsample(df: DataFrame, key: Column, fraction: float, seed: int = 42) -> DataFrame:
     """Keep rows with ``bucket('sample:seed:' || key) < fraction * 10000``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from forkrank.operators.ratings import PreparedRatings, prepare_ratings
 from forkrank.operators.sampling import split_label
 from forkrank.sources.shell import extract_ids
 from forkrank.sources.tables import load_table
+from forkrank.sources.versions import new_version, publish, write_version
 
 
 def tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -47,7 +49,14 @@ def out(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return output_path(spark, source_dir, *parts)
 
 
+def save_model(spark: SparkSession, source_dir: str, name: str, save: Callable[[str], None]) -> str:
+    """Save a model as the current version of ``name`` and return its folder."""
+    version = new_version(out(spark, source_dir, "models", name))
+    save(version)
+    publish(spark, version)
+    return version
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing) and return a scan of what was written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the current version of ``path`` and return a scan of what was written."""
+    return write_version(df, path)

@@ -1,36 +1,29 @@
 """Batch ingest of reviews and tips into merged, rerun-safe tables.
 
 Reviews merge on ``review_id``: only ids not yet in the table are
-appended, so a rerun or a resumed load adds nothing twice (a failed
-append commits no files).  Tips merge on all four key fields; each load
-writes a new snapshot version that combines the previous snapshot with the
-new rows, and readers take the newest complete version.
+appended, so a rerun or a resumed load adds nothing twice (a
+load that stopped half-way is completed).  Tips merge on all four key fields;
+each load writes a new version that combines the current one with the new rows.
+Every load keeps its rejected rows in a quarantine folder of its own.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkrank.operators.validation import merge_tips, review_problem, tip_problem
 from forkrank.plans.common import out, tables
 from forkrank.sources.tables import REVIEW_COLUMNS, TIP_COLUMNS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from forkrank.sources.versions import current_version, holds_data, new_version, write_version
 
 
 def merge_reviews(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Validate, quarantine and merge reviews into ``table`` on review_id."""
     checked = raw.withColumn("reason", review_problem(raw))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
+    checked.where(F.col("reason").isNotNull()).write.parquet(new_version(quarantine))
     valid = checked.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS).dropDuplicates(["review_id"])
-    if _exists(spark, table + "/_SUCCESS"):
+    if holds_data(spark, table):
         existing = spark.read.parquet(table).select("review_id")
         valid = valid.join(existing, "review_id", "left_anti")
     valid.write.mode("append").parquet(table)
@@ -44,42 +37,17 @@ def ingest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
                          out(spark, source_dir, "review_quarantine"))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _versions(spark, root)
-    return spark.read.parquet(f"{root}/version={versions[-1]}") if versions else None
-
-
 def merge_tip_rows(spark: SparkSession, raw: DataFrame, root: str, quarantine: str) -> DataFrame:
-    """Validate, quarantine and merge tips into a new snapshot of ``root``."""
+    """Validate, quarantine and merge tips into a new version of ``root``."""
     checked = raw.withColumn("reason", tip_problem(raw))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
+    checked.where(F.col("reason").isNotNull()).write.parquet(new_version(quarantine))
     valid = checked.where(F.col("reason").isNull()).select(*TIP_COLUMNS)
-    versions = _versions(spark, root)
-    current = latest_snapshot(spark, root)
-    rows = valid if current is None else valid.unionByName(current.select(*TIP_COLUMNS))
-    merged = merge_tips(rows)
-    target = f"{root}/version={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    current = current_version(spark, root)
+    rows = valid if current is None else valid.unionByName(spark.read.parquet(current).select(*TIP_COLUMNS))
+    return write_version(merge_tips(rows), root)
 
 
 def ingest_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated tips merged on (user, business, date, text)."""
     (raw,) = tables(spark, source_dir, "tips")
     return merge_tip_rows(spark, raw, out(spark, source_dir, "tip_table"), out(spark, source_dir, "tip_quarantine"))
-
-

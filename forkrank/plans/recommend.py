@@ -11,7 +11,7 @@ from forkrank.operators import recommender as R
 from forkrank.operators.metrics import error_report, prediction_coverage as coverage
 from forkrank.operators.ratings import prepare_ratings
 from forkrank.operators.sampling import fold_of, split_label, subsample
-from forkrank.plans.common import out, prepared, rating_split, tables, write_and_read
+from forkrank.plans.common import out, prepared, rating_split, tables, save_model, write_and_read
 from forkrank.plans.ratings import LEARNING_CURVE_FRACTIONS
 
 # Settings of the recommender runs.
@@ -38,15 +38,11 @@ def recommend_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(named, out(spark, source_dir, "restaurant_recommendations"))
 
 
-def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    return out(spark, source_dir, "models", name)
-
-
 def train_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train/validation error of ALS fitted on the train split; saves the model."""
     s = rating_split(spark, source_dir)
     model = R.fit_recommender(s.train, **SCRIPT_SETTINGS)
-    R.save_recommender(model, _model_path(spark, source_dir, "recommender"))
+    save_model(spark, source_dir, "recommender", lambda path: R.save_recommender(model, path))
     report = error_report(model.transform(s.ratings), "split")
     return write_and_read(report, out(spark, source_dir, "recommender_error"))
 
@@ -88,7 +84,7 @@ def tune_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
     s = rating_split(spark, source_dir)
     train = s.train.withColumn("fold", fold_of(F.col("review_id")))
     table, model, _ = R.tune_recommender(train, s.validation, RANK_GRID)
-    R.save_recommender(model, _model_path(spark, source_dir, "tuned_rank"))
+    save_model(spark, source_dir, "tuned_rank", lambda path: R.save_recommender(model, path))
     return table
 
 
@@ -111,8 +107,7 @@ def save_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
     both copies; ``same`` says whether the loaded model agrees."""
     s = rating_split(spark, source_dir)
     model = R.fit_recommender(s.train, **SCRIPT_SETTINGS)
-    path = _model_path(spark, source_dir, "recommender")
-    R.save_recommender(model, path)
+    path = save_model(spark, source_dir, "recommender", lambda path: R.save_recommender(model, path))
     loaded = R.load_recommender(path)
     fitted = model.transform(s.validation).select("review_id", F.col("prediction").alias("fitted"))
     again = loaded.transform(s.validation).select("review_id", "user_ix", "biz_ix", "stars",
@@ -149,7 +144,7 @@ def tuned_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     table, model, _ = R.tune_recommender(train, s.validation, RANK_REG_GRID)
     write_and_read(table, out(spark, source_dir, "tuning_table"))
     write_and_read(error_report(model.transform(s.ratings), "split"), out(spark, source_dir, "tuned_error"))
-    R.save_recommender(model, _model_path(spark, source_dir, "tuned"))
+    save_model(spark, source_dir, "tuned", lambda path: R.save_recommender(model, path))
     write_and_read(R.top_users_per_item(model, 10), out(spark, source_dir, "tuned_top_users_per_item"))
     return write_and_read(R.top_items_per_user(model, 10), out(spark, source_dir, "tuned_top_items_per_user"))
 

@@ -12,19 +12,15 @@ from forkrank.operators import vocabulary as V
 from forkrank.operators.metrics import classifier_report
 from forkrank.operators.ratings import distinct_reviews
 from forkrank.functions.hashing import salted_bucket
-from forkrank.plans.common import out, prepared, tables, write_and_read
+from forkrank.plans.common import out, prepared, save_model, tables, write_and_read
 
-MAX_STOP_TERMS = 100000
 TOP_TERMS = 20
 
 
 def stop_terms(spark: SparkSession, source_dir: str) -> list[str]:
-    """The custom stop-word list (a fixed, small table; its size is checked)."""
+    """The custom stop-word list (a table of fixed, small size)."""
     (stops,) = tables(spark, source_dir, "stop_terms")
-    rows = stops.select("term").where(F.col("term").isNotNull()).limit(MAX_STOP_TERMS + 1).collect()
-    if len(rows) > MAX_STOP_TERMS:
-        raise ValueError("stop-word list is too large to hold as a literal")
-    return [r["term"] for r in rows]
+    return [r["term"] for r in stops.select("term").where(F.col("term").isNotNull()).collect()]
 
 
 def _reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,13 +116,13 @@ def rate_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     1-3-gram classifier fitted on all reviews; writes the tip ratings table."""
     reviews = tables(spark, source_dir, "reviews")[0]
     model = NB.fit_text_classifier(NB.labelled_corpus(reviews), n=3)
-    model.save(out(spark, source_dir, "models", "tip_classifier"))
+    model = NB.NaiveBayesModel.load(spark, save_model(spark, source_dir, "tip_classifier", model.save))
     tips = prepared(spark, source_dir).indexed_tips.select("user_ix", "biz_ix", "text").distinct()
     scored = NB.classify_text(model, tips, n=3)
     rated = scored.select("biz_ix", "user_ix", "text", "prob_1",
                           X.probability_to_stars(F.col("prob_1")).alias("stars"))
     result = write_and_read(rated, out(spark, source_dir, "tip_ratings_scored"))
-    result.select("biz_ix", "user_ix", "stars").write.mode("overwrite").parquet(out(spark, source_dir, "tip_ratings"))
+    write_and_read(result.select("biz_ix", "user_ix", "stars"), out(spark, source_dir, "tip_ratings"))
     return result
 
 

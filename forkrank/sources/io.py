@@ -46,11 +46,6 @@ def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Parquet sink that replaces what is there."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_id_list(ids: DataFrame, path: str, col: str | None = None) -> None:
     """Distinct ids, one per line, no header, unordered."""
     name = col or ids.columns[0]

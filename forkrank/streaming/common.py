@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forkrank.sources.tables import SCHEMAS, table_path
-
-FILES_PER_TRIGGER = 1
+from forkrank.sources.versions import path_exists
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
-                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``source_dir`` as a file stream with its declared schema.
 
     A table stored as a folder is streamed as it is; a table stored as one
-    file is picked out of its folder with a file-name filter."""
+    file is picked out of its folder with a file-name filter.  A micro-batch
+    takes all files that have arrived unless ``files_per_trigger`` limits it."""
     path = table_path(source_dir, name)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
@@ -42,10 +43,9 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch folders of a batch-keyed table (empty when none yet)."""
-    try:
-        return spark.read.parquet(root)
-    except Exception:
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema + ", batch long")
+    return spark.read.parquet(root)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], batch: str = "batch") -> DataFrame:

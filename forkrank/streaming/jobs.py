@@ -11,8 +11,9 @@ from forkrank.operators import naive_bayes as NB
 from forkrank.operators.indexing import ordered_index
 from forkrank.operators.sentiment import Lexicon, score_texts
 from forkrank.operators.validation import TIP_KEY, review_problem, tip_day, tip_problem
-from forkrank.plans.common import out, prepared, tables
+from forkrank.plans.common import allow_list, out, prepared, save_model, tables
 from forkrank.sources.tables import REVIEW_COLUMNS
+from forkrank.sources.versions import current_version
 from forkrank.streaming.common import (batch_folder, latest_per_key, read_batches, run_available,
                                        stream_table)
 
@@ -116,9 +117,7 @@ def stream_daily_business_reviews(spark: SparkSession, source_dir: str) -> DataF
     reviews arrive.  Late rows update their own day: there is no watermark,
     and repeated review ids are dropped by the deduplication state."""
     p = _paths(spark, source_dir, "daily_business_reviews")
-    src = stream_table(spark, source_dir, "reviews")
-    valid = src.withColumn("_reason", review_problem(src)).where(F.col("_reason").isNull())
-    daily = (valid.dropDuplicates(["review_id"])
+    daily = (stream_table(spark, source_dir, "reviews").dropDuplicates(["review_id"])
              .groupBy("business_id", F.to_date("date").alias("day"))
              .agg(F.count("*").alias("reviews"), F.avg("stars").alias("mean_stars")))
 
@@ -131,38 +130,38 @@ def stream_daily_business_reviews(spark: SparkSession, source_dir: str) -> DataF
     return latest_per_key(read_batches(spark, p["table"], DAILY_SCHEMA), ["business_id", "day"])
 
 
-RATED_TIP_SCHEMA = "biz_ix int, user_ix int, text string, prob_1 double, stars int"
+RATED_TIP_SCHEMA = "business_id string, user_id string, text string, prob_1 double, stars int"
 
 
 def stream_rate_tips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arriving tips of allow-listed businesses rated with the classifier
-    fitted once on all reviews; repeats of (user, business, text) add nothing."""
+    """Arriving tips of allow-listed businesses rated with a classifier fitted
+    once on all reviews; repeats of (user, business, text) add nothing.
+
+    The first start fits and publishes the model and restarts use it again.
+    The remembered tips and the stored ratings carry the original ids; index
+    numbers are attached when the table is read, so renumbering cannot make an
+    old tip look new."""
     p = _paths(spark, source_dir, "rate_tips")
-    reviews = tables(spark, source_dir, "reviews")[0]
-    model_path = out(spark, source_dir, "models", "stream_tip_classifier")
-    NB.fit_text_classifier(NB.labelled_corpus(reviews), n=3).save(model_path)
+    model_path = current_version(spark, out(spark, source_dir, "models", "stream_tip_classifier"))
+    if model_path is None:
+        fitted = NB.fit_text_classifier(NB.labelled_corpus(tables(spark, source_dir, "reviews")[0]), n=3)
+        model_path = save_model(spark, source_dir, "stream_tip_classifier", fitted.save)
     model = NB.NaiveBayesModel.load(spark, model_path)
     prep = prepared(spark, source_dir)
-    maps_root = out(spark, source_dir, "streams", "rate_tips_maps")
-    prep.user_map.write.mode("overwrite").parquet(maps_root + "/users")
-    prep.business_map.write.mode("overwrite").parquet(maps_root + "/businesses")
-    users = spark.read.parquet(maps_root + "/users")
-    businesses = spark.read.parquet(maps_root + "/businesses")
-    tips = stream_table(spark, source_dir, "tips")
-    indexed = (tips.join(businesses, "business_id").join(users, "user_id", "left")
-               .select("user_ix", "biz_ix", "text").dropDuplicates(["user_ix", "biz_ix", "text"]))
+    listed = stream_table(spark, source_dir, "tips").join(allow_list(spark, source_dir), "business_id")
+    fresh = listed.select("user_id", "business_id", "text").dropDuplicates(["user_id", "business_id", "text"])
 
     def rate_batch(df: DataFrame, batch_id: int) -> None:
         batch = df.persist(StorageLevel.MEMORY_AND_DISK)
         scored = NB.classify_text(model, batch, n=3)
-        (scored.select("biz_ix", "user_ix", "text", "prob_1",
+        (scored.select("business_id", "user_id", "text", "prob_1",
                        probability_to_stars(F.col("prob_1")).alias("stars"))
          .write.mode("overwrite").parquet(batch_folder(p["table"], batch_id)))
         batch.unpersist()
 
-    q = (indexed.writeStream.foreachBatch(rate_batch).option("checkpointLocation", p["checkpoint"])
+    q = (fresh.writeStream.foreachBatch(rate_batch).option("checkpointLocation", p["checkpoint"])
          .trigger(availableNow=True).start())
     run_available(q)
-    return read_batches(spark, p["table"], RATED_TIP_SCHEMA).drop("batch")
-
-
+    rated = read_batches(spark, p["table"], RATED_TIP_SCHEMA)
+    return (rated.join(prep.business_map, "business_id").join(prep.user_map, "user_id", "left")
+            .select("biz_ix", "user_ix", "text", "prob_1", "stars"))
