@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from forkrank.llm.arrow import each
-from forkrank.llm.memo import Memo
+from forkrank.llm.memo import Memo, resident
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 3, 4)
@@ -121,21 +121,9 @@ def identify_language(text: Column, filters: LanguageFilters) -> Column:
 
     @F.arrow_udf("struct<language: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
+        detector = resident(filters, _Detector)
         found = [detector.detect(t) for t in each(texts)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 
-    detector = _LazyDetector(filters)
     return identify(text)
-
-
-class _LazyDetector:
-    """Builds its tables in the process that uses them."""
-
-    def __init__(self, filters: LanguageFilters):
-        self.filters = filters
-
-    def detect(self, text: str | None) -> tuple[str, float]:
-        if "ready" not in self.__dict__:
-            self.ready = _Detector(self.filters)
-        return self.ready.detect(text)

@@ -28,3 +28,15 @@ class Memo(dict):
                 self.clear()
             self[key] = value
         return value
+
+
+_resident: list = [None, None]
+
+
+def resident(key, build: Callable):
+    """``build(key)``, kept until this process is asked for another model, so
+    that workers that serve one job after another hold one model at a time."""
+    if _resident[0] != key:
+        _resident[:] = None, None  # frees the last one before the next is built
+        _resident[:] = key, build(key)
+    return _resident[1]

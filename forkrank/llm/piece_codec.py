@@ -15,7 +15,6 @@ parts that repeat are encoded once per process.
 from __future__ import annotations
 
 import codecs
-import functools
 import re
 from collections import defaultdict
 from itertools import chain
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from forkrank.llm.arrow import each
-from forkrank.llm.memo import Memo
+from forkrank.llm.memo import Memo, resident
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
@@ -178,9 +177,8 @@ class PieceCodec:
         return text.decode("utf-8", errors="replace_each_byte")
 
 
-@functools.lru_cache(maxsize=2)
 def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
+    return resident(("codec", model), lambda key: PieceCodec(key[1]))
 
 
 def read_model(path: str) -> bytes:

@@ -8,7 +8,6 @@ characters then adds up how many pieces greedy longest-match-first would give.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections import deque
 from collections.abc import Iterable
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from forkrank.llm.arrow import each
-from forkrank.llm.memo import Memo
+from forkrank.llm.memo import Memo, resident
 
 _parts = re.compile(r"\w+|[^\w\s]").findall
 _words = re.compile(r"[^\x20\x09-\x0D]+").findall
@@ -78,7 +77,6 @@ class PieceCounter:
         return pieces
 
 
-@functools.lru_cache(maxsize=2)
 def piece_counter(model: bytes) -> PieceCounter:
     """A counter over a SentencePiece vocabulary: pieces with a leading space
     begin words, the others go on; single characters may do both."""
@@ -95,7 +93,7 @@ def count_pieces(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("struct<n_words: bigint, n_tokens: bigint>")
     def count(texts: pa.Array) -> pa.Array:
-        tokens = piece_counter(model).by_chunk
+        tokens = resident(("counter", model), lambda key: piece_counter(key[1])).by_chunk
         rows = [(len(chunks), sum(map(tokens.__getitem__, chunks))) for chunks in (_words(t or "") for t in each(texts))]
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], ["n_words", "n_tokens"])
 
