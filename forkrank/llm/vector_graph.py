@@ -21,7 +21,7 @@ from forkrank.config import ensure_checkpoint_dir
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 8192  # queries that one task takes through one shard
-DEGREE, BEAM, RELAXED = 32, 64, 1.2
+DEGREE, BEAM, RELAXED = 48, 64, 1.1
 QUERY_BEAM = 128
 _BATCH = 512
 
@@ -166,7 +166,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
              .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
              .withColumn("dims", F.size("vector")))
     shards = max(1, round(vectors.count() / SHARD_ROWS))
-    index = (nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).groupBy("dims", "shard")
+    # A stated number of partitions keeps small but costly shards in tasks of their own.
+    index = (nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).repartition(2 * shards, "dims", "shard")
+             .groupBy("dims", "shard")
              .applyInArrow(_build_shard, "dims int, shard long, start long, vectors binary, graph binary, ids array<array<long>>")
              .checkpoint())
 
@@ -176,7 +178,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
             .join(index.select("dims", F.col("shard").alias("to")), "dims")  # the stated queries go to every shard, in blocks
             .select("query_id", "vector", F.col("dims").alias("dims"), F.col("to").alias("shard"), "block"))
     copies = index.select(*[F.col(c).alias(c) for c in index.columns]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = (sent.groupBy("dims", "shard", "block").cogroup(copies.groupBy("dims", "shard", "block"))
+    keys, tasks = ["dims", "shard", "block"], 2 * shards * blocks
+    found = (sent.repartition(tasks, *keys).groupBy(*keys).cogroup(copies.repartition(tasks, *keys).groupBy(*keys))
              .applyInArrow(_search_shard(neighbours, beam), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
