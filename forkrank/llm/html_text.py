@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forkrank.llm.arrow import each
+from forkrank.llm.arrow import each, small_batches
 
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -134,4 +134,5 @@ def extract_main_text(html: Column) -> Column:
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(page) for page in each(pages)], pa.string())
 
+    small_batches()
     return extract(html)

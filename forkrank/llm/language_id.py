@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forkrank.llm.arrow import each
+from forkrank.llm.arrow import each, small_batches
 from forkrank.llm.memo import Memo, resident
 
 UNDETERMINED = "und"
@@ -126,4 +126,5 @@ def identify_language(text: Column, filters: LanguageFilters) -> Column:
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 
+    small_batches()
     return identify(text)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkrank.llm.arrow import each
+from forkrank.llm.arrow import each, small_batches
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
@@ -163,4 +163,5 @@ def judge_lines(text: Column, model: LineModel) -> Column:
         rows = [(*base_counts(t), content_share(t, model)) for t in each(texts)]
         return pa.array([dict(zip([*names, "content_share"], row)) for row in rows], judged)
 
+    small_batches()
     return judge(text)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forkrank.llm.arrow import each
+from forkrank.llm.arrow import each, small_batches
 
 MIN_WORDS = 25
 _sentences = re.compile(r"(?:[^.!?\n]+|[.!?]+(?=[^\s.!?]))+[.!?]*").finditer
@@ -58,6 +58,7 @@ def _digests(text: Column) -> Column:
     def digests(texts: pa.Array) -> pa.Array:
         return pa.array([list({u[3] for u in _units(t)}) if t else [] for t in each(texts)], pa.list_(pa.int64()))
 
+    small_batches()
     return digests(text)
 
 
@@ -73,6 +74,7 @@ def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, spans_type)], ["text", "removed"])
 
+    small_batches()
     return cut(text, elsewhere)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from forkrank.llm.arrow import each
+from forkrank.llm.arrow import each, small_batches
 from forkrank.llm.memo import Memo, resident
 
 SPACE = "▁"
@@ -198,6 +198,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
         ids = pa.array(map(codec.encode, each(texts)), pa.binary())
         return pa.StructArray.from_arrays([ids, pa.array(map(codec.decode, each(ids)), pa.string())], ["ids", "text"])
 
+    small_batches()
     return encode(text)
 
 
@@ -209,6 +210,7 @@ def decode_pieces(packed: Column, model: bytes) -> Column:
         codec = _codec(model)
         return pa.array((None if r is None else codec.decode(r) for r in each(rows)), pa.string())
 
+    small_batches()
     return decode(packed)
 
 

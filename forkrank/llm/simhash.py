@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forkrank.config import ensure_checkpoint_dir
-from forkrank.llm.arrow import each
+from forkrank.llm.arrow import each, small_batches
 from forkrank.llm.components import connected_components
 
 BITS = 64
@@ -51,6 +51,7 @@ def fingerprint(text: Column, shingle: int = 4) -> Column:
     def prints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint_of(t, shingle) for t in each(texts)], pa.int64())
 
+    small_batches()
     return prints(text)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from forkrank.llm.arrow import each
+from forkrank.llm.arrow import each, small_batches
 from forkrank.llm.memo import Memo, resident
 
 _parts = re.compile(r"\w+|[^\w\s]").findall
@@ -97,4 +97,5 @@ def count_pieces(text: Column, model: bytes) -> Column:
         rows = [(len(chunks), sum(map(tokens.__getitem__, chunks))) for chunks in (_words(t or "") for t in each(texts))]
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], ["n_words", "n_tokens"])
 
+    small_batches()
     return count(text)
