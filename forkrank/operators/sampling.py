@@ -7,6 +7,8 @@ shuffle and survives task retries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,37 @@ def subsample(df: DataFrame, key: Column, fraction: float, seed: int = 42) -> Da
     return df.where(salted_bucket(f"sample:{seed}:", key) < cut)
 
 
+def fractions_holding(key: Column, fractions: Sequence[float], seed: int = 42) -> Column:
+    """Array of those ``fractions`` whose ``subsample`` holds the key."""
+    drawn = salted_bucket(f"sample:{seed}:", key)
+    return F.array_compact(F.array(*[F.when(drawn < int(round(f * BUCKETS)), F.lit(float(f))) for f in fractions]))
+
+
+def unseen_shares(ratings: DataFrame, key: Column, owners: dict[str, tuple[str, str]], seeds: Sequence[int]) -> DataFrame:
+    """How many owners of validation ratings have no training rating, for each split seed.
+
+    ``owners`` maps a column of ``ratings`` to the singular and plural of its
+    owners: for ``{"user_id": ("user", "users")}`` the result has ``seed``, ``validation_users``,
+    ``unseen_users`` and ``unseen_user_share`` (null without validation rows).
+    Ratings are reduced to one row for each owner before the seeds are told apart.
+    """
+    result = None
+    for column, (name, plural) in owners.items():
+        splits = [split_label(key, seed) for seed in seeds]
+        seen = (ratings.where(F.col(column).isNotNull()).groupBy(column)
+                .agg(*[F.max(label == part).alias(f"{part}{seed}") for seed, label in zip(seeds, splits)
+                       for part in ("train", "validation")]))
+        totals = seen.agg(*[x for seed in seeds for x in (
+            F.count_if(F.col(f"validation{seed}")).alias(f"all{seed}"),
+            F.count_if(F.col(f"validation{seed}") & ~F.col(f"train{seed}")).alias(f"unseen{seed}"))])
+        counts = (totals.select(F.inline(F.array(*[
+            F.struct(F.lit(seed).alias("seed"), F.col(f"all{seed}").alias(f"validation_{plural}"),
+                     F.col(f"unseen{seed}").alias(f"unseen_{plural}")) for seed in seeds])))
+            .withColumn(f"unseen_{name}_share", F.try_divide(f"unseen_{plural}", f"validation_{plural}")))
+        result = counts if result is None else result.join(counts, "seed")
+    return result
+
+
 def fold_of(key: Column, folds: int = 5, seed: int = 42) -> Column:
     """Cross-validation fold ``bucket('fold:seed:' || key) mod folds``."""
     return F.pmod(salted_bucket(f"fold:{seed}:", key), F.lit(folds)).cast("int")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkrank.operators.indexing import dense_index, extend_index, frequency_index, id_universe
-from forkrank.operators.ratings import attach_item_index, attach_user_index, distinct_reviews
-from forkrank.operators.sampling import split_label, subsample
+from forkrank.operators.ratings import attach_item_index, attach_user_index, distinct_reviews, restrict_to_ids
+from forkrank.operators.sampling import fractions_holding, split_label, unseen_shares
 from forkrank.plans.common import allow_list, out, prepared, tables, write_and_read
 from forkrank.sources import io
 from forkrank.sources.tables import REVIEW_COLUMNS, TIP_COLUMNS
@@ -80,17 +80,23 @@ LEARNING_CURVE_FRACTIONS = (0.25, 0.5, 0.75, 0.99)
 def subsample_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """``fraction, review_id, split``: kept reviews per fraction, split 90/10."""
     (reviews,) = tables(spark, source_dir, "reviews")
-    ids = reviews.select("review_id").distinct()
-    parts = []
-    for f in LEARNING_CURVE_FRACTIONS:
-        kept = subsample(ids, F.col("review_id"), f)
-        parts.append(kept.select(F.lit(float(f)).alias("fraction"), "review_id",
-                                 split_label(F.col("review_id"), train_share=0.9,
-                                             names=("train", "test")).alias("split")))
-    outp = parts[0]
-    for p in parts[1:]:
-        outp = outp.unionByName(p)
-    return outp
+    label = split_label(F.col("review_id"), train_share=0.9, names=("train", "test"))
+    return (reviews.select("review_id").distinct()
+            .select(F.explode(fractions_holding(F.col("review_id"), LEARNING_CURVE_FRACTIONS)).alias("fraction"),
+                    "review_id", label.alias("split")))
+
+
+SPLIT_SEEDS = (42, 43, 44, 45, 46)
+
+
+def user_cold_start_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of validation users and businesses that a model fitted on train
+    has never seen, for several split seeds."""
+    (reviews,) = tables(spark, source_dir, "reviews")
+    rated = restrict_to_ids(distinct_reviews(reviews.select("review_id", "user_id", "business_id")),
+                            allow_list(spark, source_dir), "business_id")
+    return unseen_shares(rated, F.col("review_id"),
+                         {"user_id": ("user", "users"), "business_id": ("business", "businesses")}, SPLIT_SEEDS)
 
 
 NEW_FEEDBACK_FROM = "2016-01-01"

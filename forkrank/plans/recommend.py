@@ -11,6 +11,7 @@ from forkrank.operators import recommender as R
 from forkrank.operators.metrics import error_report, prediction_coverage as coverage
 from forkrank.operators.ratings import prepare_ratings
 from forkrank.operators.sampling import fold_of, split_label, subsample
+from forkrank.operators.similarity import nearest_items
 from forkrank.plans.common import out, prepared, rating_split, tables, save_model, write_and_read
 from forkrank.plans.ratings import LEARNING_CURVE_FRACTIONS
 
@@ -102,6 +103,16 @@ def top_users_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(R.top_users_per_item(model, 10), out(spark, source_dir, "top_users_per_item"))
 
 
+def similar_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten restaurants most like each rated one, by the factors of a model fitted on all ratings."""
+    p = prepared(spark, source_dir)
+    model = R.fit_recommender(p.ratings, **NOTEBOOK_SETTINGS)
+    names = p.business_map.select("business_id", F.col("biz_ix").cast("long").alias("item"))
+    others = names.select(F.col("business_id").alias("similar_business_id"), F.col("item").alias("similar"))
+    return (nearest_items(R.item_embeddings(model)).join(names, "item").join(others, "similar")
+            .select("business_id", "rank", "similar_business_id", "similarity"))
+
+
 def save_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit, save (replacing), load again and predict validation ratings with
     both copies; ``same`` says whether the loaded model agrees."""

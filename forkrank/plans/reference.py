@@ -45,6 +45,7 @@ JOB_SQL = {
     "index_reviews": ("indexed_reviews", False),
     "prediction_coverage": ("cold_start_coverage", "rated"),
     "item_mean_baseline_rmse": ("business_mean_error", "rated"),
+    "user_cold_start_share": ("unseen_in_training", "rated"),
     "naive_bayes_scores": ("naive_bayes_validation_scores", False),
     "tokenize_text": ("review_tokens", False),
     "text_ngrams": ("review_ngrams", False),
