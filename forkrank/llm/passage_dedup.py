@@ -1,73 +1,206 @@
-"""Removal of passages that repeat across documents, by hashing their sentences.
-
-Lines are cut at sentence ends, because passages move between paragraphs.
-Each sentence is normalised (lower case, words only) and hashed; digests are
-grouped over the whole corpus, and the occurrence in the document that ranks
-first keeps the sentence.  Other occurrences are removed where they follow one
-another for at least ``min_words`` words, so short phrases that recur by
-chance stay.
+"""Removal of passages that repeat across documents, wherever they begin and end.
+
+A word is repeated where the ``min_words`` words of a window around it, or its
+whole sentence, stand in an earlier document or earlier in the text.  Repeated
+words are removed where they follow one another for at least ``min_words``, so
+short phrases that recur by chance stay.
+
+Comparing every window of the corpus would shuffle a row for each word.  So
+each window is first known by its anchor, the smallest digest of the short word
+runs in it.  Equal windows have equal anchors and neighbours mostly share one;
+only windows whose anchor stands in several documents are then compared.
 """
 
 from __future__ import annotations
 
-import re
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from forkrank.llm.arrow import each, small_batches
 
 MIN_WORDS = 25
-_sentences = re.compile(r"(?:[^.!?\n]+|[.!?]+(?=[^\s.!?]))+[.!?]*").finditer
-_words = re.compile(r"\w+").findall
 _LAST = (1 << 63) - 1  # rank of documents without an id
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_SENTENCE, _ANCHOR, _WINDOW = 1, 2, 3  # the lowest two bits of a digest
+_KNOWN_POWERS = 1 << 18
+_WORD, _SPACE, _LINE, _STOP = 1, 2, 3, 4
+
+
+@cache
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """The class of each code point, and a random number for those that words consist of."""
+    every = map(chr, range(0x110000))
+    classes = np.fromiter((_WORD if c.isalnum() or c == "_" else _SPACE if c.isspace() else 0 for c in every), np.uint8, 0x110000)
+    classes[ord("\n")] = _LINE
+    classes[[ord(c) for c in ".!?"]] = _STOP
+    return classes, np.where(classes == _WORD, _mixed(np.arange(1, 0x110001, dtype=np.uint64)), np.uint64(0))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _new_powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+_known_powers = cache(_new_powers)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return _known_powers(base, _KNOWN_POWERS)[:n] if n <= _KNOWN_POWERS else _new_powers(base, n)
+
+
+def _sums(numbers: np.ndarray) -> np.ndarray:
+    """Sums of the numbers before each place, weighted by powers of the base."""
+    sums = np.zeros(len(numbers) + 1, np.uint64)
+    np.cumsum(numbers * _powers(_BASE, len(numbers)), out=sums[1:])
+    return sums
+
+
+def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end of each run of true values."""
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    edges = np.flatnonzero(padded[1:] != padded[:-1])
+    return edges[::2], edges[1::2]
+
+
+class _Words:
+    """The words of a text in lower case, with digests of any runs of them."""
+
+    def __init__(self, text: str):
+        # Only this letter grows in lower case, which would move the offsets.
+        codes = np.frombuffer(text.replace("İ", "i").lower().encode("utf-32-le"), np.uint32)
+        classes, numbers = _letters()
+        self.classes = classes[codes]
+        self.starts, self.ends = _runs(self.classes == _WORD)
+        n = len(self.starts)
+        words = _sums(numbers[codes])
+        words = _mixed((words[self.ends] - words[self.starts]) * _powers(_INVERSE, len(codes) + 1)[self.starts])
+        self.sums, self.back = _sums(words), _powers(_INVERSE, n + 1)
+
+    def digests(self, first: np.ndarray, end: np.ndarray, kind: int) -> np.ndarray:
+        found = _mixed((self.sums[end] - self.sums[first]) * self.back[first] + (end - first).astype(np.uint64))
+        return (found.view(np.int64) & ~3) | kind
+
+    def _between(self, breaks: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        part = np.searchsorted(np.flatnonzero(breaks), self.starts)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        end = np.append(first[1:], len(part)) if len(part) else first
+        return first, end, self.digests(first, end, kind)
+
+    def sentences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word, end and digest of each; they end with a line or a mark before white space."""
+        stops = self.classes == _STOP
+        stops[:-1] &= self.classes[1:] == _SPACE
+        return self._between(stops | (self.classes == _LINE), _SENTENCE)
+
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same of all runs of ``n`` words."""
+        first = np.arange(max(0, len(self.starts) - n + 1))
+        return first, first + n, self.digests(first, first + n, _WINDOW)
+
+    def anchors(self, n: int) -> np.ndarray:
+        """For each run of ``n`` words, the smallest digest of the runs of a third of its length."""
+        short = max(1, n // 3)
+        if len(self.starts) < n:
+            return np.zeros(0, np.int64)
+        first = np.arange(len(self.starts) - short + 1)
+        least, width, wanted = self.digests(first, first + short, _ANCHOR), 1, n - short + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        return least
+
+
+def _said_before(digests: np.ndarray, distance: int = 1) -> np.ndarray:
+    """Whether each digest first stands at least ``distance`` places before."""
+    ordered = np.sort(digests)
+    if not (ordered[1:] == ordered[:-1]).any():  # as in most texts
+        return np.zeros(len(digests), bool)
+    _, first, which = np.unique(digests, return_index=True, return_inverse=True)
+    return first[which] <= np.arange(len(digests)) - distance
+
 
+def _span(text: str, words: _Words, first: int, end: int) -> tuple[int, int]:
+    """Offsets of a run of words with the marks around it and the white space on one side."""
+    gap_start, start = int(words.ends[first - 1]) if first else 0, int(words.starts[first])
+    stop, gap_end = int(words.ends[end - 1]), int(words.starts[end]) if end < len(words.starts) else len(text)
+    line = text.rfind("\n", gap_start, start) + 1
+    if line or not first:
+        start = line
+    else:
+        start = next((i for i in range(gap_start, start) if text[i].isspace()), start)
+    after = next((i for i in range(stop, gap_end) if text[i].isspace()), len(text) if gap_end == len(text) else stop)
+    return start, after + ((line > 0 or not first) and after < len(text) and text[after].isspace())
+
+
+def repeated_spans(text: str, elsewhere: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Spans to remove: runs of at least ``min_words`` words that are repeated,
+    by the digests found in earlier documents (``elsewhere``) or by this text."""
+    words = _Words(text)
+
+    def covered(first: np.ndarray, end: np.ndarray, digests: np.ndarray, distance: int = 1) -> np.ndarray:
+        again = np.isin(digests, elsewhere) | _said_before(digests, distance)
+        size = len(words.starts) + 1
+        return np.cumsum(np.bincount(first[again], minlength=size) - np.bincount(end[again], minlength=size))[:-1] > 0
+
+    first, end = _runs(covered(*words.sentences()) | covered(*words.windows(min_words), min_words))
+    return [_span(text, words, a, b) for a, b in zip(first.tolist(), end.tolist()) if b - a >= min_words]
+
+
+def _lists(found: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *found]))
+
+
+def _numbers(column: pa.Array) -> list[np.ndarray]:
+    return [np.zeros(0, np.int64) if row.values is None else row.values.to_numpy() for row in column]
+
+
+def _digests(text: Column, min_words: int) -> Column:
+    """Digests of the sentences, and the anchors of all windows."""
+    def of(text: str) -> np.ndarray:
+        words = _Words(text)
+        return np.unique(np.concatenate((words.sentences()[2], words.anchors(min_words))))
 
-def _units(text: str) -> list[tuple[int, int, int, int]]:
-    """Start, end, number of words and signed digest of each sentence that has a word."""
-    found = []
-    for match in _sentences(text):
-        words = _words(match[0].lower())
-        if words:
-            digest = xxh3_64_intdigest(" ".join(words))
-            found.append((match.start(), match.end(), len(words), digest - (1 << 64) if digest >> 63 else digest))
-    return found
-
-
-def repeated_spans(text: str, elsewhere: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Spans to remove: runs of sentences that occur in an earlier document
-    (``elsewhere``) or earlier in this text, of at least ``min_words`` words."""
-    spans, seen = [], set()
-    start, end, words = 0, 0, 0
-    for a, b, n, digest in [*_units(text), (len(text), len(text), 0, None)]:
-        if digest is not None and (digest in elsewhere or digest in seen):
-            start = start if words else a
-            end, words = b, words + n
-        else:
-            if words >= min_words:
-                spans.append((start, end))
-            words = 0
-            seen.add(digest)
-    return spans
-
-
-def _digests(text: Column) -> Column:
     @F.arrow_udf("array<bigint>")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([list({u[3] for u in _units(t)}) if t else [] for t in each(texts)], pa.list_(pa.int64()))
+        return _lists([of(t or "") for t in each(texts)])
 
     small_batches()
     return digests(text)
 
 
+def _windows(text: Column, anchors: Column, min_words: int) -> Column:
+    """Digests of the windows that have one of the anchors."""
+    def of(text: str, anchors: np.ndarray) -> np.ndarray:
+        words = _Words(text)
+        return np.unique(words.windows(min_words)[2][np.isin(words.anchors(min_words), anchors)])
+
+    @F.arrow_udf("array<bigint>")
+    def windows(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+        return _lists([of(t or "", a) for t, a in zip(each(texts), _numbers(anchors))])
+
+    small_batches()
+    return windows(text, anchors)
+
+
 def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
     def cut(texts: pa.Array, digests: pa.Array) -> pa.Array:
         kept, removed = [], []
-        for t, d in zip(each(texts), each(digests)):
-            spans = repeated_spans(t, set(d or ()), min_words) if t else []
+        for t, d in zip(each(texts), _numbers(digests)):
+            spans = repeated_spans(t, d, min_words) if t else []
             edges = [0, *(x for span in spans for x in span), len(t or "")]
             kept.append(t if not spans else "".join(t[a:b] for a, b in zip(edges[::2], edges[1::2])).strip())
             removed.append([{"start": a, "end": b} for a, b in spans])
@@ -78,6 +211,13 @@ def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
     return cut(text, elsewhere)
 
 
+def _shared(units: DataFrame) -> DataFrame:
+    """The rows whose digest stands in documents of several ranks, with the first of these."""
+    first = (units.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+             .where(F.col("first") < F.col("last")).select("digest", "first"))
+    return units.join(first, "digest")
+
+
 def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
                              min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``, and ``removed``,
@@ -88,11 +228,19 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: s
     and empty texts stay as they are.  A column named ``removed`` is replaced.
     """
     rank, key = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), F.xxhash64(text)
-    units = documents.select(rank.alias("rank"), key.alias("text_key"), F.explode(_digests(F.col(text))).alias("digest"))
-    first = (units.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-             .where(F.col("first") < F.col("last")).select("digest", "first"))
-    elsewhere = (units.join(first, "digest").where(F.col("rank") > F.col("first"))
-                 .groupBy("rank", "text_key").agg(F.collect_set("digest").alias("elsewhere")))
+    texts = documents.select(rank.alias("rank"), key.alias("text_key"), F.col(text).alias("text"))
+    is_anchor = F.col("digest").bitwiseAND(F.lit(3)) == _ANCHOR
+    shared = _shared(texts.select("rank", "text_key", F.explode(_digests(F.col("text"), min_words)).alias("digest")))
+    found = (shared.where(is_anchor | (F.col("rank") > F.col("first"))).groupBy("rank", "text_key")
+             .agg(F.collect_set(F.when(is_anchor, F.col("digest"))).alias("anchors"),
+                  F.collect_set(F.when(~is_anchor, F.col("digest"))).alias("units")))
+    windows = (texts.join(found.where(F.size("anchors") > 0).select("rank", "text_key", "anchors"), ["rank", "text_key"])
+               .select("rank", "text_key", F.explode(_windows(F.col("text"), F.col("anchors"), min_words)).alias("digest")))
+    earlier = (_shared(windows).where(F.col("rank") > F.col("first")).groupBy("rank", "text_key")
+               .agg(F.collect_set("digest").alias("windows")))
+    units = found.where(F.size("units") > 0).select("rank", "text_key", F.col("units").alias("digests"))
+    elsewhere = (units.unionByName(earlier.withColumnRenamed("windows", "digests")).groupBy("rank", "text_key")
+                 .agg(F.flatten(F.collect_list("digests")).alias("elsewhere")))
     keyed = documents.drop("removed").withColumns({"__rank": rank, "__key": key})
     cut = (keyed.join(elsewhere, (F.col("__rank") == F.col("rank")) & (F.col("__key") == F.col("text_key")), "left")
            .withColumn("__cut", _cut(F.col(text), F.col("elsewhere"), min_words)))

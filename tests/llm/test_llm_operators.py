@@ -204,6 +204,18 @@ def test_repeated_passages_are_cut_once(spark):
     assert texts[3][span.start:span.end].strip() == passage.upper()
 
 
+def test_passages_are_found_inside_sentences(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    long, exact, short = words(60), f"{words(12)}. {words(13)}", words(24)
+    own = [words(30) for _ in range(8)]
+    texts = {1: f"{own[0]} {long} {own[1]} {exact} {short} x.", 2: f"{own[2]} {long} {own[3]}.", 3: f"{own[4]} {exact} {own[5]}\n{short} y.",
+             4: f"{own[6]}, {long}! {own[7]} {long}"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passage_dedup.remove_repeated_passages(rows).collect()}
+    assert found == {1: texts[1], 2: f"{own[2]} {own[3]}.", 3: f"{own[4]} {own[5]}\n{short} y.", 4: f"{own[6]}, {own[7]}"}
+
+
 def test_fingerprints_and_groups_by_brute_force(spark):
     def plain(text, n=4):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
