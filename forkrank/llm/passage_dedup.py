@@ -1,9 +1,11 @@
-"""Removal of passages that repeat across documents, wherever they begin and end.
+"""Removal of lines and passages that repeat across documents.
 
-A word is repeated where the ``min_words`` words of a window around it, or its
-whole sentence, stand in an earlier document or earlier in the text.  Repeated
-words are removed where they follow one another for at least ``min_words``, so
-short phrases that recur by chance stay.
+A line that stands in an earlier document or earlier in the text is removed,
+however short.  Passages are found wherever they begin and end: a word is
+repeated where its whole sentence, or a window of ``min_words`` words around
+it, stands in an earlier document or earlier in the text.  Repeated words are
+removed where they follow one another for at least ``min_words``, so short
+phrases that recur by chance inside a line stay.
 
 Comparing every window of the corpus would shuffle a row for each word.  So
 each window is first known by its anchor, the smallest digest of the short word
@@ -26,7 +28,7 @@ MIN_WORDS = 25
 _LAST = (1 << 63) - 1  # rank of documents without an id
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SENTENCE, _ANCHOR, _WINDOW = 1, 2, 3  # the lowest two bits of a digest
+_WHOLE_LINE, _SENTENCE, _ANCHOR, _WINDOW = range(4)  # the lowest two bits of a digest
 _KNOWN_POWERS = 1 << 18
 _WORD, _SPACE, _LINE, _STOP = 1, 2, 3, 4
 
@@ -93,13 +95,17 @@ class _Words:
         return (found.view(np.int64) & ~3) | kind
 
     def _between(self, breaks: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        part = np.searchsorted(np.flatnonzero(breaks), self.starts)
-        first = np.flatnonzero(np.diff(part, prepend=-1))
-        end = np.append(first[1:], len(part)) if len(part) else first
+        n = len(self.starts)
+        edges = np.unique(np.concatenate(([0, n], np.searchsorted(self.starts, np.flatnonzero(breaks)))))
+        first, end = edges[:-1], edges[1:]
         return first, end, self.digests(first, end, kind)
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word, end and digest of each line that has a word."""
+        return self._between(self.classes == _LINE, _WHOLE_LINE)
+
     def sentences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, end and digest of each; they end with a line or a mark before white space."""
+        """The same of all sentences, which end with a line or a mark before white space."""
         stops = self.classes == _STOP
         stops[:-1] &= self.classes[1:] == _SPACE
         return self._between(stops | (self.classes == _LINE), _SENTENCE)
@@ -145,17 +151,21 @@ def _span(text: str, words: _Words, first: int, end: int) -> tuple[int, int]:
 
 
 def repeated_spans(text: str, elsewhere: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Spans to remove: runs of at least ``min_words`` words that are repeated,
-    by the digests found in earlier documents (``elsewhere``) or by this text."""
+    """Spans to remove: repeated lines, and runs of at least ``min_words`` repeated
+    words, by the digests found in earlier documents (``elsewhere``) or by this text."""
     words = _Words(text)
 
     def covered(first: np.ndarray, end: np.ndarray, digests: np.ndarray, distance: int = 1) -> np.ndarray:
-        again = np.isin(digests, elsewhere) | _said_before(digests, distance)
+        again = _said_before(digests, distance)
+        if len(elsewhere):
+            again |= np.isin(digests, elsewhere)
         size = len(words.starts) + 1
         return np.cumsum(np.bincount(first[again], minlength=size) - np.bincount(end[again], minlength=size))[:-1] > 0
 
-    first, end = _runs(covered(*words.sentences()) | covered(*words.windows(min_words), min_words))
-    return [_span(text, words, a, b) for a, b in zip(first.tolist(), end.tolist()) if b - a >= min_words]
+    removed = covered(*words.lines())
+    for a, b in zip(*_runs(removed | covered(*words.sentences()) | covered(*words.windows(min_words), min_words))):
+        removed[a:b] |= b - a >= min_words
+    return [_span(text, words, a, b) for a, b in zip(*(edge.tolist() for edge in _runs(removed)))]
 
 
 def _lists(found: list[np.ndarray]) -> pa.Array:
@@ -168,10 +178,10 @@ def _numbers(column: pa.Array) -> list[np.ndarray]:
 
 
 def _digests(text: Column, min_words: int) -> Column:
-    """Digests of the sentences, and the anchors of all windows."""
+    """Digests of the lines and sentences, and the anchors of all windows."""
     def of(text: str) -> np.ndarray:
         words = _Words(text)
-        return np.unique(np.concatenate((words.sentences()[2], words.anchors(min_words))))
+        return np.unique(np.concatenate((words.lines()[2], words.sentences()[2], words.anchors(min_words))))
 
     @F.arrow_udf("array<bigint>")
     def digests(texts: pa.Array) -> pa.Array:
@@ -220,10 +230,10 @@ def _shared(units: DataFrame) -> DataFrame:
 
 def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
                              min_words: int = MIN_WORDS) -> DataFrame:
-    """``documents`` with repeated passages cut out of ``text``, and ``removed``,
+    """``documents`` with repeated lines and passages cut out of ``text``, and ``removed``,
     the spans that were cut, as code point offsets in the original text.
 
-    The document with the smallest id keeps a passage; null ids rank last.
+    The document with the smallest id keeps them; null ids rank last.
     Documents that share an id rank alike and keep what only they share.  Null
     and empty texts stay as they are.  A column named ``removed`` is replaced.
     """

@@ -216,6 +216,14 @@ def test_passages_are_found_inside_sentences(spark):
     assert found == {1: texts[1], 2: f"{own[2]} {own[3]}.", 3: f"{own[4]} {own[5]}\n{short} y.", 4: f"{own[6]}, {own[7]}"}
 
 
+def test_repeated_lines_are_cut_however_short(spark):
+    texts = {1: "All rights reserved\nOne text.", 2: "Another text.\nALL rights reserved.\nIts end.\n\n---\nIts end.",
+             3: "Here all rights reserved are named.\nMore", 4: "One text. More"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passage_dedup.remove_repeated_passages(rows).collect()}
+    assert found == texts | {2: "Another text.\nIts end.\n\n---"}
+
+
 def test_fingerprints_and_groups_by_brute_force(spark):
     def plain(text, n=4):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
