@@ -3,8 +3,9 @@
 The standard library's parser streams through a page and closes a line at each
 block element.  A line's ratio is its characters for each tag in it; ratios are
 smoothed with a Gaussian over neighbouring lines and a threshold splits them
-into text and clutter.  The element that holds most of the text lines is the
-article, and all its lines are returned, short ones too.  Menus, forms, adverts
+into text and clutter.  The article or main element with most of the text, or
+else the smallest part of the page with nearly all of it, is the article, and
+all its lines are returned, short ones too.  Menus, forms, adverts
 and other parts that their element or its name declares are left out before.
 """
 
@@ -27,6 +28,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 CLUTTER = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
                     "textarea title".split())
 SECTIONS = frozenset("article main section".split())
+HOLDERS = frozenset("article body center div html main section td".split())  # what can hold a whole article
 CLUTTER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|login|masthead|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
@@ -34,6 +36,8 @@ CLUTTER_NAMES = re.compile(
 CLUTTER_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 SMOOTHING = (math.exp(-2.0), math.exp(-0.5), 1.0, math.exp(-0.5), math.exp(-2.0))  # a Gaussian of one line's width
 
+NEARLY_ALL = 0.95
+
 
 class _Lines(HTMLParser):
     """Collects ``(text, tags, containers)`` of each line outside clutter."""
@@ -42,6 +46,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether it is clutter
+        self.articles: set[int] = set()  # numbers of article and main elements
+        self.titles: list[int] = []  # lines in h1 elements
         self.hidden = 0
         self.parts: list[str] = []
         self.tags = self.count = 0
@@ -49,7 +55,9 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for tag, n, _ in self.open if tag in BLOCKS and tag != "p")))
+            if any(tag == "h1" for tag, *_ in self.open):
+                self.titles.append(len(self.lines))
+            self.lines.append((text, self.tags, tuple(n for tag, n, _ in self.open if tag in HOLDERS)))
         self.parts.clear()
         self.tags = 0
 
@@ -77,6 +85,8 @@ class _Lines(HTMLParser):
                 self.end_line()
             self.count += 1
             self.open.append((tag, self.count, clutter))
+            if tag in ("article", "main"):
+                self.articles.add(self.count)
             self.hidden += clutter
 
     def leave(self, tag: str) -> None:
@@ -121,10 +131,17 @@ def main_text(html: str | None) -> str:
         if is_text:
             for container in containers:
                 inside[container] += len(text)
-    most = max(inside.values(), default=0)
-    # The innermost element with most of the text; numbers grow inwards.
-    article = max((c for c, n in inside.items() if 2 * n > most), default=None)
-    return "\n\n".join(text for text, _, containers in page.lines if article is None or article in containers)
+    total = sum(len(text) for (text, *_), is_text in zip(page.lines, chosen) if is_text)
+    marked = {c: n for c, n in inside.items() if c in page.articles and 2 * n > total}
+    if marked:
+        inside, total = marked, marked[min(marked)]
+    # The innermost element with nearly all of the text; numbers grow inwards.
+    article = max((c for c, n in inside.items() if n >= NEARLY_ALL * total), default=None)
+    held = [i for i, (_, _, containers) in enumerate(page.lines) if article is None or article in containers]
+    if not marked and not set(held) & set(page.titles):
+        # The title stands before the element, perhaps with a lead.
+        held = [*range(max((i for i in page.titles if i < held[0]), default=held[0]), held[0]), *held]
+    return "\n\n".join(page.lines[i][0] for i in held)
 
 
 def extract_main_text(html: Column) -> Column:

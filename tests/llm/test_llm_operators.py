@@ -189,6 +189,20 @@ def test_main_text_of_pages(spark):
     assert texts[6] == "\n\n".join(["x"] * 20_000)
 
 
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_main_text_keeps_all_parts_of_an_article(holder):
+    text = lambda word, n: " ".join([word] * n)
+    bodies = {
+        "sections": [("<section><p>", text("first", 60), "</p></section>"), ("<section><p>", text("second", 40), "</p></section>")],
+        "quote": [("<p>", text("before", 20), "</p>"), ("<blockquote>", text("quoted", 900), "</blockquote>"), ("<p>", text("after", 20), "</p>")],
+        "table": [("<p>", text("before", 20), "</p>"), ("<table><tr><td>", text("cell", 90), "</td>"), ("<td>", "7", "</td></tr></table>")],
+    }
+    for parts in bodies.values():
+        page = f"<body><nav>Home</nav><{holder}><h1>Title</h1>{''.join(map(''.join, parts))}</{holder}><footer>2020</footer></body>"
+        assert html_text.main_text(page) == "\n\n".join(["Title", *(part[1] for part in parts)])
+    assert html_text.main_text(f"<body><h1>Title</h1><p>Lead<div><p>{text('long', 400)}</div>") == f"Title\n\nLead\n\n{text('long', 400)}"
+
+
 def test_repeated_passages_are_cut_once(spark):
     rng = random.Random(10)
     sentence = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)).capitalize() + "."
