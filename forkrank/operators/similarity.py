@@ -24,14 +24,17 @@ def _best_of_block(k: int):
             vectors, candidates = (np.stack(t["vector"].to_numpy()) for t in (items, others))
             for at in range(0, len(ids), ROWS_AT_ONCE):
                 own = ids[at:at + ROWS_AT_ONCE]
-                cosine = vectors[at:at + ROWS_AT_ONCE] @ candidates.T
+                cosine = np.clip(vectors[at:at + ROWS_AT_ONCE] @ candidates.T, -1.0, 1.0)
                 cosine[own[:, None] == other_ids] = -np.inf
-                top = np.argpartition(-cosine, min(k, len(other_ids)) - 1, axis=1)[:, :k]
-                scores = np.take_along_axis(cosine, top, axis=1)
-                real = np.isfinite(scores)
-                found.append((np.repeat(own, top.shape[1])[real.ravel()], other_ids[top][real], scores[real]))
+                last = np.partition(cosine, -min(k, len(other_ids)), axis=1)[:, -min(k, len(other_ids))]
+                # All that tie for the last place, then the smaller ids of them.
+                row, column = np.nonzero((cosine >= last[:, None]) & np.isfinite(cosine))
+                order = np.lexsort((other_ids[column], -cosine[row, column], row))
+                order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+                row, column = row[order], column[order]
+                found.append((own[row], other_ids[column], cosine[row, column]))
         item, similar, score = (np.concatenate(column) for column in zip(*found))
-        return pa.table({"item": item, "similar": similar, "similarity": np.clip(score, -1.0, 1.0)})
+        return pa.table({"item": item, "similar": similar, "similarity": score})
 
     return best
 

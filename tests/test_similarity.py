@@ -25,6 +25,15 @@ def test_nearest_items_equal_brute_force(spark):
         assert np.allclose([r[2] for r in rows], expected)
 
 
+def test_equal_similarities_are_ranked_by_id(spark):
+    factors = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(40, 0, -1)], "biz_ix int, features array<double>")
+    for block_rows in (9, 100):
+        found = {}
+        for row in nearest_items(factors, k=5, block_rows=block_rows).orderBy("item", "rank").collect():
+            found.setdefault(row.item, []).append(row.similar)
+        assert found == {i: [j for j in range(1, 7) if j != i][:5] for i in range(1, 41)}
+
+
 def test_nearest_items_of_few_or_none(spark):
     schema = "biz_ix int, features array<double>"
     assert nearest_items(spark.createDataFrame([], schema)).count() == 0
