@@ -7,6 +7,8 @@ into text and clutter.  The article or main element with most of the text, or
 else the smallest part of the page with nearly all of it, is the article, and
 all its lines are returned, short ones too.  Menus, forms, adverts
 and other parts that their element or its name declares are left out before.
+Names can mislead, as in "has-sidebar": they do not count for what surrounds
+the article element, nor where they would take most of the text lines.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ CLUTTER = frozenset("aside button dialog footer form head iframe menu nav noscri
 SECTIONS = frozenset("article main section".split())
 HOLDERS = frozenset("article body center div html main section td".split())  # what can hold a whole article
 CLUTTER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|login|masthead|menu|modal|nav|"
+    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|login|masthead|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.I)
 CLUTTER_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -46,7 +48,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether it is clutter
-        self.articles: set[int] = set()  # numbers of article and main elements
+        self.articles: dict[int, set[int]] = {}  # article and main elements, with the named ones around each
+        self.named: dict[int, set[str]] = {}  # elements whose class or id has clutter words
         self.titles: list[int] = []  # lines in h1 elements
         self.hidden = 0
         self.parts: list[str] = []
@@ -57,7 +60,7 @@ class _Lines(HTMLParser):
         if text:
             if any(tag == "h1" for tag, *_ in self.open):
                 self.titles.append(len(self.lines))
-            self.lines.append((text, self.tags, tuple(n for tag, n, _ in self.open if tag in HOLDERS)))
+            self.lines.append((text, self.tags, tuple(n for tag, n, _ in self.open if tag in HOLDERS or n in self.named)))
         self.parts.clear()
         self.tags = 0
 
@@ -67,8 +70,17 @@ class _Lines(HTMLParser):
         if tag in CLUTTER or tag == "header" and not any(t in SECTIONS for t, *_ in self.open):
             return True
         given = dict(attrs)
-        return ("hidden" in given or (given.get("role") or "").lower() in CLUTTER_ROLES
-                or bool(CLUTTER_NAMES.search(f"{given.get('class') or ''} {given.get('id') or ''}")))
+        return "hidden" in given or (given.get("role") or "").lower() in CLUTTER_ROLES
+
+    def note_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("article", "main"):
+            self.articles[self.count] = {n for _, n, _ in self.open if n in self.named}
+        elif tag not in ("html", "body"):
+            names = " ".join([value for name, value in attrs if name in ("class", "id") and value]) if attrs else ""
+            words = {word.lower() for word in CLUTTER_NAMES.findall(names)} if names else None
+            if words:
+                self.end_line()
+                self.named[self.count] = words
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -84,14 +96,16 @@ class _Lines(HTMLParser):
             if clutter and not self.hidden:
                 self.end_line()
             self.count += 1
+            if not self.hidden and not clutter:
+                self.note_names(tag, attrs)
             self.open.append((tag, self.count, clutter))
-            if tag in ("article", "main"):
-                self.articles.add(self.count)
             self.hidden += clutter
 
     def leave(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
+            if self.named and not self.hidden and any(n in self.named for _, n, _ in self.open[at:]):
+                self.end_line()
             self.hidden -= sum(clutter for *_, clutter in self.open[at:])
             del self.open[at:]
 
@@ -115,6 +129,24 @@ def _text_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> list[bool]:
     return [s >= min(deviation, mean) for s in smooth]
 
 
+def _misnamed(page: _Lines) -> set[int]:
+    """Named elements that are no clutter."""
+    least = min(map(len, page.articles.values()), default=None)
+    outer = {article for article, around in page.articles.items() if len(around) == least}
+    excused = set().union(*(page.articles[article] for article in outer))
+    # Characters of text lines by clutter word, and in all (None): on the page, and in the articles, where long comments do not count.
+    everywhere, within = Counter(), Counter()
+    for (text, _, containers), is_text in zip(page.lines, _text_lines(page.lines)):
+        if is_text:
+            words = [word for c in containers if c in page.named and c not in excused for word in page.named[c]]
+            for taken in (everywhere, within)[:1 if outer.isdisjoint(containers) else 2]:
+                taken.update(dict.fromkeys((None, *words), len(text)))
+    doubted = set().union(*(page.named[c] for c in excused)) if outer else everywhere.keys()
+    wrong = ({w for w, n in within.items() if 2 * n > within[None]}
+             | {w for w, n in everywhere.items() if w in doubted and 2 * n > everywhere[None]})
+    return excused | {c for c, words in page.named.items() if words <= wrong}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, white space made single, joined by two line feeds."""
     if not html:
@@ -125,6 +157,13 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
+    if page.named:
+        clutter = page.named.keys() - _misnamed(page)
+        shown = [i for i, (_, _, containers) in enumerate(page.lines) if clutter.isdisjoint(containers)]
+        if shown:
+            titles = set(page.titles)
+            page.titles = [at for at, i in enumerate(shown) if i in titles]
+            page.lines = [page.lines[i] for i in shown]
     chosen = _text_lines(page.lines)
     inside: Counter = Counter()  # characters of text lines in each element
     for (text, _, containers), is_text in zip(page.lines, chosen):

@@ -203,6 +203,21 @@ def test_main_text_keeps_all_parts_of_an_article(holder):
     assert html_text.main_text(f"<body><h1>Title</h1><p>Lead<div><p>{text('long', 400)}</div>") == f"Title\n\nLead\n\n{text('long', 400)}"
 
 
+def test_names_do_not_hide_the_article():
+    text = lambda word, n=60: f"<p>{' '.join([word] * n)}</p>"
+    plain = lambda *words: "\n\n".join(" ".join([word] * 60) for word in words)
+    comments = f'<div class="comments">{text("reply", 200)}</div>'
+    widget = '<div class="elementor-widget elementor-widget-text-editor">'
+    pages = {
+        f'<div class="site-content has-sidebar"><article>{text("own")}</article>{comments}</div>': plain("own"),
+        f'<div class="site-content has-sidebar">{text("own")}{text("more")}<div class="sidebar-ad ad">{text("buy", 9)}</div></div>': plain("own", "more"),
+        f'{widget}{text("own")}</div>{widget}{text("more")}</div>{widget}{text("last")}</div>': plain("own", "more", "last"),
+        f'<article>{text("own")}<div class="share">{text("share", 9)}</div></article>{comments}': plain("own"),
+    }
+    for page, expected in pages.items():
+        assert html_text.main_text(f"<body><nav>Home</nav>{page}</body>") == expected
+
+
 def test_repeated_passages_are_cut_once(spark):
     rng = random.Random(10)
     sentence = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)).capitalize() + "."
