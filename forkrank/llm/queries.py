@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkrank.llm import (html_text, language_id, line_quality, mixing, passage_dedup, piece_codec, simhash, token_counts,
-                          url_filter, vector_graph)
+from forkrank.llm import (centroids, chat_format, collocations, html_text, language_id, line_quality, mixing, passage_dedup, piece_codec,
+                          simhash, token_counts, url_filter, vector_graph)
 from forkrank.sources.tables import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -111,3 +111,27 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near duplicates of every document."""
     found = simhash.near_duplicates(load_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def clustered_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings on a grid of 1/256, begun at vectors drawn by the hash of their ids."""
+    vectors = load_table(spark, source_dir, "embeddings")
+    draw = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found, centres = centroids.cluster_vectors(vectors, centroids.grid(F.col("embedding")), "vec_id", draw)
+    return centroids.with_inertia(found, centres)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Each conversation's length as a training text, and digests of what can be read back from it."""
+    formatted = chat_format.format_conversations(conversations)
+    read = formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
+                            chat_format.read_conversation(F.col("formatted"), F.col("learned")).alias("found"))
+    turns = F.array_join(F.transform("found.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("found.turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length("found.learned").cast("long").alias("loss_chars"), F.sha2("found.learned", 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together."""
+    return collocations.mine_collocations(load_table(spark, source_dir, "documents"))
