@@ -30,7 +30,7 @@ from forkrank.config import ensure_checkpoint_dir
 from forkrank.llm.arrow import BATCH_ROWS, each, small_batches
 
 SEED = 42  # of Spark's xxhash64
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 500_000
 BITS = 1 << 26
 CHUNK = "lang string, words array<string>, counts array<long>, items array<int>, pieces array<int>, at array<int>"
 _ENDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
@@ -62,12 +62,12 @@ class _Chunk:
     def row(self, lang: str) -> pa.RecordBatch:
         items = np.concatenate(self.items)
         words = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
-        columns = [words, np.bincount(items, minlength=len(words)), items, np.array(self.pieces, np.int32), np.flatnonzero(items >= 0).astype(np.int32)]
-        return _row(lang, columns)
+        return _row(lang, [words, np.bincount(items, minlength=len(words)), items, np.array(self.pieces, np.int32), None])
 
 
 def _row(lang: str, columns: list) -> pa.RecordBatch:
-    lists = [pa.ListArray.from_arrays(np.array([0, len(c)], np.int32), c if isinstance(c, pa.Array) else pa.array(c)) for c in columns]
+    lists = [pa.array([None], pa.list_(pa.int32())) if c is None else
+             pa.ListArray.from_arrays(np.array([0, len(c)], np.int32), c if isinstance(c, pa.Array) else pa.array(c)) for c in columns]
     return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), *lists], ["lang", "words", "counts", "items", "pieces", "at"])
 
 
@@ -114,7 +114,8 @@ def _longer(frequent: np.ndarray, length: int, salt: str, grouped: bool):
         for batch in batches:
             for i in range(len(batch)):
                 lang, words = batch["lang"][i].as_py(), batch["words"][i].values
-                items, pieces, at = (batch[c][i].values.to_numpy() for c in ("items", "pieces", "at"))
+                items, pieces = (batch[c][i].values.to_numpy() for c in ("items", "pieces"))
+                at = batch["at"][i].values.to_numpy() if length > 1 else np.arange(len(items), dtype=np.int32)  # every word occurs
                 hashes = _hashes(words, salt)
                 places = _mixed([hashes[items[at + k]] for k in range(length)]) & np.uint64(BITS - 1)
                 at = at[frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0]
