@@ -28,10 +28,10 @@ from xxhash import xxh64_intdigest
 
 from forkrank.config import ensure_checkpoint_dir
 from forkrank.llm.arrow import BATCH_ROWS, each, small_batches
+from forkrank.llm.bits import bit_array, may_hold
 
 SEED = 42  # of Spark's xxhash64
 CHUNK_WORDS = 500_000
-BITS = 1 << 26
 CHUNK = "lang string, words array<string>, counts array<long>, items array<int>, pieces array<int>, at array<int>"
 _ENDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 
@@ -103,9 +103,9 @@ def _mixed(parts: list[np.ndarray]) -> np.ndarray:
     return reduce(lambda a, b: (a >> np.uint64(5)) ^ b, parts)
 
 
-def _place(keys: list[str]) -> Column:
-    """The phrase's place in the bit array: the same number in SQL."""
-    return reduce(lambda a, b: F.shiftrightunsigned(a, 5).bitwiseXOR(b), map(F.col, keys)).bitwiseAND(F.lit(BITS - 1))
+def _mixed_key(length: int) -> Column:
+    """The same number in SQL."""
+    return reduce(lambda a, b: F.shiftrightunsigned(a, 5).bitwiseXOR(b), map(F.col, _keys(length)))
 
 
 def _longer(frequent: np.ndarray, length: int, salt: str, grouped: bool):
@@ -117,8 +117,7 @@ def _longer(frequent: np.ndarray, length: int, salt: str, grouped: bool):
                 items, pieces = (batch[c][i].values.to_numpy() for c in ("items", "pieces"))
                 at = batch["at"][i].values.to_numpy() if length > 1 else np.arange(len(items), dtype=np.int32)  # every word occurs
                 hashes = _hashes(words, salt)
-                places = _mixed([hashes[items[at + k]] for k in range(length)]) & np.uint64(BITS - 1)
-                at = at[frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0]
+                at = at[may_hold(frequent, _mixed([hashes[items[at + k]] for k in range(length)]))]
                 piece = np.repeat(np.arange(len(pieces), dtype=np.int32), pieces)
                 at = at[:-1][(at[1:] == at[:-1] + 1) & (piece[at[:-1]] == piece[at[1:]])]
                 yield _groups(lang, items, at, hashes, length + 1) if grouped else _row(lang, [words, np.zeros(0, np.int64), items, pieces, at])
@@ -142,16 +141,6 @@ def _keys(length: int) -> list[str]:
     return [f"word{k}" for k in range(length)]
 
 
-def _bits(phrases: DataFrame, length: int) -> np.ndarray:
-    """The bit array of these phrases, eight places a byte."""
-    place = _place(_keys(length))
-    cells = phrases.groupBy(F.shiftright(place, 3).alias("cell")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(F.lit(7)).cast("int"))).alias("bits"))
-    found = cells.toArrow()
-    bits = np.zeros(BITS >> 3, np.uint8)
-    bits[found["cell"].to_numpy()] = found["bits"].to_numpy()
-    return bits
-
-
 def mine_collocations(documents: DataFrame, text: str = "text", lang: str = "lang", max_words: int = 3, min_count: int = 10,
                       absorbed: int = 50, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of two to ``max_words`` words in each language whose
@@ -184,7 +173,7 @@ def mine_collocations(documents: DataFrame, text: str = "text", lang: str = "lan
     try:
         spark.conf.set(BATCH_ROWS, 4)  # a row is a whole chunk
         for length in range(1, max_words):
-            bits = _bits(counts[length], length)
+            bits = bit_array(counts[length], _mixed_key(length))
             if length > 1:
                 relation = written(relation.mapInArrow(_longer(known, length - 1, salt, False), CHUNK), f"occurrences{length}")
             known = bits

@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of turns that grows with the logarithm of the longest chain.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     last = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -23,7 +23,8 @@ from forkrank.llm.memo import Memo, resident
 UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 3, 4)
 _LANE = 40  # bits of a packed count, enough for texts of 10^12 n-grams
-_letters = re.compile(r"[^\W\d_]+").findall
+_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())  # such as ½
+_letters = re.compile(rf"[^\W\d_{re.escape(_OTHER_NUMBERS)}]+").findall
 
 
 def _grams(word: str) -> list[str]:

@@ -8,6 +8,7 @@ in content lines decides whether the document is kept.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -22,7 +23,6 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
 MIN_WORDS = 50
 MIN_CONTENT = 0.5
-MAX_LINES = 50  # of a training document
 _UPPER, _DIGITS, _SIGNS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>{}[]\\^~=_@+"
 
 
@@ -66,10 +66,16 @@ class LineModel:
         return marks[::-1]
 
 
-def fit_line_model(texts: list[str], good: list[bool], steps: int = 150, rate: float = 0.2, decay: float = 1e-3) -> LineModel:
-    """Maximum likelihood by gradient ascent; a document's lines share its label."""
-    documents = [(line_features(lines), label) for text, label in zip(texts, good)
-                 if 0 < len(lines := text_lines(text)) <= MAX_LINES]
+def stretch_features(text: str | None, max_lines: int = 50) -> np.ndarray:
+    """The signs of a text's lines; of more than ``max_lines``, those of a stretch that the text's checksum draws."""
+    features = line_features(text_lines(text))
+    first = zlib.crc32(text.encode()) % (len(features) - max_lines + 1) if len(features) > max_lines else 0
+    return features[first:first + max_lines]
+
+
+def fit_line_model(documents: list[tuple[np.ndarray, bool]], steps: int = 150, rate: float = 0.2, decay: float = 1e-3) -> LineModel:
+    """Maximum likelihood by gradient ascent, from the signs of each document's lines, which share its label."""
+    documents = [(features, label) for features, label in documents if len(features)]
     if not documents:
         return LineModel((0.0,) * line_features(["a"]).shape[1], ((0.0, 0.0), (0.0, 0.0)))
     sizes = np.array([len(x) for x, _ in documents])
@@ -138,17 +144,22 @@ def base_counts(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def learn_lines(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", quality: str = "quality",
-                max_documents: int = 2000) -> LineModel:
+                max_documents: int = 2000, max_lines: int = 50) -> LineModel:
     """A model from documents labelled 1 (good) or 0 (bad).  ``max_documents``
-    bounds the sample, drawn by the ids' hash; training skips documents of over
-    ``MAX_LINES`` lines."""
+    bounds the sample, drawn by the ids' hash, and ``max_lines`` the stretch of each document
+    that it learns from.  Only the signs of these lines reach the driver."""
     known = labels.select(doc_id, F.col(quality).alias("good")).where(F.col("good").isin(0, 1)).distinct()
     draw = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) / 1_000_000
     drawn = known.where(draw < 0.9 * max_documents / max(1, known.count()))
-    short = (F.length(text) < 50_000) & (F.regexp_count(text, F.lit("\n")) < MAX_LINES)  # the sample must fit the driver
-    rows = (documents.select(doc_id, text).where(short).join(F.broadcast(drawn), doc_id)
-            .select(F.col(text).alias("text"), "good").orderBy("text", "good").limit(max_documents).collect())
-    return fit_line_model([r.text for r in rows], [r.good == 1 for r in rows])
+
+    @F.arrow_udf("array<array<double>>")
+    def signs(texts: pa.Array) -> pa.Array:
+        return pa.array([stretch_features(t, max_lines).tolist() for t in each(texts)], pa.list_(pa.list_(pa.float64())))
+
+    small_batches()
+    rows = (documents.select(doc_id, text).join(F.broadcast(drawn), doc_id)  # drawn is no larger than the sample
+            .select(F.xxhash64(text).alias("key"), signs(F.col(text)).alias("signs"), "good").orderBy("key", "good").limit(max_documents).collect())
+    return fit_line_model([(np.array(r.signs), r.good == 1) for r in rows])
 
 
 def judge_lines(text: Column, model: LineModel) -> Column:

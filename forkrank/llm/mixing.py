@@ -97,8 +97,8 @@ def _chosen_below(sizes: DataFrame, extra: Column) -> DataFrame:
 
 def mix_sources(documents: DataFrame, members: Column, size: Column, targets, seed_columns: list[str],
                 max_repeats: int = MAX_REPEATS) -> tuple[DataFrame, dict, dict]:
-    """``documents`` with ``members``, ``size`` and ``times`` (0 to ``max_repeats``):
-    how often the mix takes each document; and the sources' sizes and targets.
+    """``row`` (all columns of ``documents``), ``members``, ``size`` and ``times`` (0 to
+    ``max_repeats``): how often the mix takes each document; and the sources' sizes and targets.
 
     ``members`` is the sorted array of a document's sources (null may be one).
     ``targets`` maps the sources' sizes to their target sizes.  The choice
@@ -106,9 +106,9 @@ def mix_sources(documents: DataFrame, members: Column, size: Column, targets, se
     them are taken equally often.  The driver gets one row for each set of
     sources that occurs.
     """
-    draw = F.xxhash64(F.lit("mix"), *seed_columns)
-    rows = documents.drop("members", "size", "times").withColumns({"members": members, "size": size, "__draw": draw})
-    bucket = F.shiftrightunsigned("__draw", 64 - _BITS).alias("bucket")
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])  # the caller's columns cannot clash inside one
+    rows = documents.select(row.alias("row"), members.alias("members"), size.alias("size"), F.xxhash64(F.lit("mix"), *seed_columns).alias("draw"))
+    bucket = F.shiftrightunsigned("draw", 64 - _BITS).alias("bucket")
     coarse = rows.groupBy("members", bucket).agg(F.sum("size").alias("size")).checkpoint()
     totals = {tuple(r[0]): r[1] for r in coarse.groupBy("members").agg(F.sum("size")).collect()}
     source_sizes: dict = defaultdict(int)
@@ -122,14 +122,13 @@ def mix_sources(documents: DataFrame, members: Column, size: Column, targets, se
     groups = F.broadcast(documents.sparkSession.createDataFrame(plan, schema))  # one row for each set of sources
 
     cuts = F.broadcast(_chosen_below(coarse.join(groups, "members"), F.col("extra")))
-    placed = rows.withColumn("__bucket", bucket).join(groups, "members").join(cuts, "members", "left")
-    inner = F.shiftrightunsigned("__draw", 64 - 2 * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1))
-    fine = (placed.where(F.col("__bucket") == F.col("cut")).groupBy("members", inner.alias("bucket"))
+    placed = rows.withColumn("bucket", bucket).join(groups, "members").join(cuts, "members", "left")
+    inner = F.shiftrightunsigned("draw", 64 - 2 * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1))
+    fine = (placed.where(F.col("bucket") == F.col("cut")).groupBy("members", inner.alias("bucket"))
             .agg(F.sum("size").alias("size"), F.first("extra").alias("extra"), F.first("before").alias("start")))
     ends = F.sum("size").over(Window.partitionBy("members").orderBy("bucket")) + F.col("start")
     limit = F.broadcast(fine.withColumn("middle", ends - F.col("size") / 2).where(F.col("middle") <= F.col("extra"))
                         .groupBy("members").agg(F.max("bucket").alias("fine_cut")))
-    once_more = (F.col("__bucket") < F.col("cut")) | ((F.col("__bucket") == F.col("cut")) & (inner <= F.col("fine_cut")))
+    once_more = (F.col("bucket") < F.col("cut")) | ((F.col("bucket") == F.col("cut")) & (inner <= F.col("fine_cut")))
     times = F.least(F.lit(max_repeats), F.col("base") + F.coalesce(once_more, F.lit(False)).cast("long")).cast("int")
-    result = placed.join(limit, "members", "left").withColumn("times", times)
-    return result.select(*[c for c in rows.columns if c != "__draw"], "times"), dict(source_sizes), quotas
+    return placed.join(limit, "members", "left").select("row", "members", "size", times.alias("times")), dict(source_sizes), quotas

@@ -7,10 +7,13 @@ it, stands in an earlier document or earlier in the text.  Repeated words are
 removed where they follow one another for at least ``min_words``, so short
 phrases that recur by chance inside a line stay.
 
-Comparing every window of the corpus would shuffle a row for each word.  So
+Grouping every window of the corpus would shuffle a row for each word.  So
 each window is first known by its anchor, the smallest digest of the short word
 runs in it.  Equal windows have equal anchors and neighbours mostly share one;
-only windows whose anchor stands in several documents are then compared.
+only windows whose anchor stands in several documents are then grouped.
+Between the steps, a bit array of fixed size tells the tasks which digests may
+be shared, so the rest is never sent; what passes it by chance is sorted out by
+the exact grouping that follows.
 """
 
 from __future__ import annotations
@@ -22,7 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkrank.config import ensure_checkpoint_dir
 from forkrank.llm.arrow import each, small_batches
+from forkrank.llm.bits import bit_array, may_hold
 
 MIN_WORDS = 25
 _LAST = (1 << 63) - 1  # rank of documents without an id
@@ -191,18 +196,42 @@ def _digests(text: Column, min_words: int) -> Column:
     return digests(text)
 
 
-def _windows(text: Column, anchors: Column, min_words: int) -> Column:
-    """Digests of the windows that have one of the anchors."""
-    def of(text: str, anchors: np.ndarray) -> np.ndarray:
+def _shared_digests(text: Column, min_words: int, anchors: np.ndarray, shared: np.ndarray | None = None) -> Column:
+    """Digests of the lines and sentences that may be shared, and of the windows whose
+    anchor may be; only those in ``shared``, where it is given."""
+    def of(text: str) -> np.ndarray:
         words = _Words(text)
-        return np.unique(words.windows(min_words)[2][np.isin(words.anchors(min_words), anchors)])
+        units = np.concatenate((words.lines()[2], words.sentences()[2]))
+        windows = words.windows(min_words)[2][may_hold(anchors, _place(words.anchors(min_words)))]
+        found = np.unique(np.concatenate((units[may_hold(anchors, _place(units))], windows)))
+        return found if shared is None else found[may_hold(shared, _place(found))]
 
     @F.arrow_udf("array<bigint>")
-    def windows(texts: pa.Array, anchors: pa.Array) -> pa.Array:
-        return _lists([of(t or "", a) for t, a in zip(each(texts), _numbers(anchors))])
+    def digests(texts: pa.Array) -> pa.Array:
+        return _lists([of(t or "") for t in each(texts)])
 
     small_batches()
-    return windows(text, anchors)
+    return digests(text)
+
+
+def _place(digests: np.ndarray) -> np.ndarray:
+    return digests.view(np.uint64) >> np.uint64(2)  # the lowest bits are the kind
+
+
+def _kept(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What remains between the spans, without white space at both ends."""
+    edges = [0, *(x for span in spans for x in span), len(text)]
+    parts = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b]
+    while parts and not text[parts[0][0]:parts[0][1]].strip():
+        del parts[0]
+    while parts and not text[parts[-1][0]:parts[-1][1]].strip():
+        del parts[-1]
+    if parts:
+        a, b = parts[0]
+        parts[0] = b - len(text[a:b].lstrip()), b
+        a, b = parts[-1]
+        parts[-1] = a, a + len(text[a:b].rstrip())
+    return parts
 
 
 def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
@@ -211,9 +240,10 @@ def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
         kept, removed = [], []
         for t, d in zip(each(texts), _numbers(digests)):
             spans = repeated_spans(t, d, min_words) if t else []
-            edges = [0, *(x for span in spans for x in span), len(t or "")]
-            kept.append(t if not spans else "".join(t[a:b] for a, b in zip(edges[::2], edges[1::2])).strip())
-            removed.append([{"start": a, "end": b} for a, b in spans])
+            parts = _kept(t, spans) if spans else []
+            kept.append("".join(t[a:b] for a, b in parts) if spans else t)
+            edges = [0, *(x for part in parts for x in part), len(t)] if spans else []
+            removed.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2]) if a < b])
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, spans_type)], ["text", "removed"])
 
@@ -221,38 +251,34 @@ def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
     return cut(text, elsewhere)
 
 
-def _shared(units: DataFrame) -> DataFrame:
-    """The rows whose digest stands in documents of several ranks, with the first of these."""
-    first = (units.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-             .where(F.col("first") < F.col("last")).select("digest", "first"))
-    return units.join(first, "digest")
+def _in_several(texts: DataFrame, digests: Column) -> DataFrame:
+    """The digests that stand in documents of several ranks, with the first of these."""
+    return (texts.select("rank", F.explode(digests).alias("digest")).groupBy("digest")
+            .agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("digest", "first"))
 
 
-def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                             min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = MIN_WORDS,
+                             removed: str = "removed") -> DataFrame:
     """``documents`` with repeated lines and passages cut out of ``text``, and ``removed``,
     the spans that were cut, as code point offsets in the original text.
 
     The document with the smallest id keeps them; null ids rank last.
     Documents that share an id rank alike and keep what only they share.  Null
-    and empty texts stay as they are.  A column named ``removed`` is replaced.
+    and empty texts stay as they are.  Where something is cut, white space at both
+    ends goes too.  A column that is named like ``removed`` is replaced.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     rank, key = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), F.xxhash64(text)
     texts = documents.select(rank.alias("rank"), key.alias("text_key"), F.col(text).alias("text"))
-    is_anchor = F.col("digest").bitwiseAND(F.lit(3)) == _ANCHOR
-    shared = _shared(texts.select("rank", "text_key", F.explode(_digests(F.col("text"), min_words)).alias("digest")))
-    found = (shared.where(is_anchor | (F.col("rank") > F.col("first"))).groupBy("rank", "text_key")
-             .agg(F.collect_set(F.when(is_anchor, F.col("digest"))).alias("anchors"),
-                  F.collect_set(F.when(~is_anchor, F.col("digest"))).alias("units")))
-    windows = (texts.join(found.where(F.size("anchors") > 0).select("rank", "text_key", "anchors"), ["rank", "text_key"])
-               .select("rank", "text_key", F.explode(_windows(F.col("text"), F.col("anchors"), min_words)).alias("digest")))
-    earlier = (_shared(windows).where(F.col("rank") > F.col("first")).groupBy("rank", "text_key")
-               .agg(F.collect_set("digest").alias("windows")))
-    units = found.where(F.size("units") > 0).select("rank", "text_key", F.col("units").alias("digests"))
-    elsewhere = (units.unionByName(earlier.withColumnRenamed("windows", "digests")).groupBy("rank", "text_key")
-                 .agg(F.flatten(F.collect_list("digests")).alias("elsewhere")))
-    keyed = documents.drop("removed").withColumns({"__rank": rank, "__key": key})
-    cut = (keyed.join(elsewhere, (F.col("__rank") == F.col("rank")) & (F.col("__key") == F.col("text_key")), "left")
-           .withColumn("__cut", _cut(F.col(text), F.col("elsewhere"), min_words)))
-    return cut.select(*[F.col("__cut.text").alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns if c != "removed"],
-                      F.col("__cut.removed").alias("removed"))
+    place = F.shiftrightunsigned("digest", 2)
+    anchors = bit_array(_in_several(texts, _digests(F.col("text"), min_words)), place)
+    shared = _in_several(texts, _shared_digests(F.col("text"), min_words, anchors)).checkpoint()
+    found = _shared_digests(F.col("text"), min_words, anchors, bit_array(shared, place))
+    elsewhere = (texts.select("rank", "text_key", F.explode(found).alias("digest")).join(shared, "digest").where("rank > first")
+                 .groupBy("rank", "text_key").agg(F.collect_list("digest").alias("elsewhere")))
+    # The caller's columns travel inside one, so that none can clash.
+    keyed = documents.select(rank.alias("rank"), key.alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    cut = (keyed.join(elsewhere, ["rank", "text_key"], "left")
+           .select("row", _cut(F.col("row").getField(text), F.col("elsewhere"), min_words).alias("cut")))
+    return cut.select(*[(F.col("cut.text") if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns if c != removed],
+                      F.col("cut.removed").alias(removed))

@@ -3,7 +3,7 @@
 The encoder finds the exact merge result without running the merges over the
 text.  An Aho-Corasick automaton gives the longest piece at a position; a piece
 may follow the one before it only if merging the two alone gives back just
-these two; when nothing fits, the position is marked as failed in a bitfield
+these two; when nothing fits, the position is marked as failed
 and the search steps back.  Every sequence whose neighbours are all compatible
 is the merge result, so the first one found is the answer.
 
@@ -130,12 +130,12 @@ class PieceCodec:
         for last, piece in self.pieces.iter(text):
             longest[last + 1 - len(piece)] = piece  # later ends are longer
         found, followers = [""], self.followers[""]
-        open_positions = (1 << (size + 1)) - 1
+        failed = bytearray(size + 1)
         at, candidate = 0, longest[0]
         while True:
             end = at + len(candidate)
             fits = False
-            if open_positions >> end & 1:
+            if not failed[end]:
                 fits = followers.get(candidate)
                 if fits is None:
                     fits = self._compatible(found[-1], candidate)
@@ -147,7 +147,7 @@ class PieceCodec:
             elif shorter[candidate]:
                 candidate = shorter[candidate]
             else:
-                open_positions &= ~(1 << at)
+                failed[at] = 1
                 candidate = found.pop()
                 followers = self.followers[found[-1]]
                 at -= len(candidate)

@@ -56,8 +56,8 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = load_table(spark, source_dir, "documents").select("doc_id", "source", "text")
     mixed, sizes, targets = source_mix(documents)
     known = spark.createDataFrame([(s, n, float(targets[s])) for s, n in sizes.items()], "name string, source_size long, target double")
-    return (mixed.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name")))  # one row for each source
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken")))
+    return (mixed.join(F.broadcast(known), F.col("row.source").eqNullSafe(F.col("name")))  # one row for each source
+            .select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken")))
 
 
 def token_lengths(spark: SparkSession, source_dir: str) -> DataFrame:

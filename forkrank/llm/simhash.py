@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -189,9 +189,8 @@ def keep_one_of_each(documents: DataFrame, text: str = "text", doc_id: str = "do
     group = (prints.join(link_fingerprints(prints, radius), "fingerprint", "left")
              .select("__id", "__key", F.coalesce("component", "fingerprint").alias("component")))
     counted = group.groupBy("component", "__id", "__key").agg(F.count("*").alias("times"))
-    order = F.row_number().over(Window.partitionBy("component").orderBy(F.col("__id").asc_nulls_last(), "__key"))
-    first = counted.withColumn("order", order).where("order = 1").select("component", F.col("__id").alias("first_id"),
-                                                                        F.col("__key").alias("first_key"))
+    least = F.min(F.struct(F.col("__id").isNull().alias("last"), F.col("__id").alias("id"), F.col("__key").alias("key"))).alias("least")
+    first = counted.groupBy("component").agg(least).select("component", F.col("least.id").alias("first_id"), F.col("least.key").alias("first_key"))
     ranked = counted.join(first, "component").withColumn(
         "kept", F.col("__id").eqNullSafe(F.col("first_id")) & (F.col("__key") == F.col("first_key")))
     others = ranked.where("not kept or times > 1").select("__id", "__key", "kept").checkpoint()

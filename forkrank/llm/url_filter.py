@@ -64,10 +64,11 @@ def judge_urls(urls: DataFrame, listed: DataFrame, url: str = "url", default: st
     rules = (listed.dropna().select(F.concat("host", "path").alias("rule"), "host", "path", "verdict")
              .groupBy("host", "path", "rule").agg(F.min("verdict").alias("verdict")))
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())  # few: URL paths are short
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     judged = urls.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
 
     labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    above = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - (deepest - 1)), F.size(labels)),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths] or [F.lit(None).cast("string")]),
                       lambda p: p.isNotNull())

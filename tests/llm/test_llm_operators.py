@@ -97,7 +97,7 @@ def test_mix_comes_near_its_targets(spark):
     assert len(got) == len(rows) and all(0 <= r.times <= 3 for r in got)
     assert sum(sizes.values()) == pytest.approx(sum(targets.values()))
     for source, target in targets.items():
-        assert sum(r["size"] * r.times for r in got if r.source == source) == pytest.approx(target, abs=60)
+        assert sum(r["size"] * r.times for r in got if r.row.source == source) == pytest.approx(target, abs=60)
     assert sorted(map(str, got)) == sorted(map(str, mixed.collect()))
     assert mixing.mix_sources(docs.limit(0), F.array("source"), F.lit(1).cast("long"), source_weight_targets, ["doc_id"])[0].count() == 0
 
@@ -115,7 +115,7 @@ def test_quality_counts_and_labels(spark):
         assert line_quality.base_counts(text) == plain(text)
     good = ["\n".join("It was a calm day, and they went home by the river." for _ in range(n)).replace("calm", str(n)) for n in range(1, 60)]
     bad = ["\n".join("| Home | Login *** $$$ | Menu |" + str(i) for i in range(n)) for n in range(1, 60)]
-    model = line_quality.fit_line_model(good + bad, [True] * len(good) + [False] * len(bad))
+    model = line_quality.fit_line_model([(line_quality.stretch_features(t), t in good) for t in good + bad])
     assert line_quality.content_share("They left the house early.\n" * 3, model) == 1
     assert line_quality.content_share("| Search *** $$$ | More |\n" * 3, model) == 0
     rows = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string").select(line_quality.judge_lines(F.col("text"), model).alias("j"))
