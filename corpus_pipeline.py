@@ -34,14 +34,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds; documents of which nothing is left go."""
-    cut = passage_dedup.remove_repeated_passages(docs).where((F.size("removed") == 0) | (F.col("text") != ""))
-    return cut.withColumn("n_chars", F.when(F.size("removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    cut = passage_dedup.remove_repeated_passages(docs, removed="__removed").where((F.size("__removed") == 0) | (F.col("text") != ""))
+    return cut.withColumn("n_chars", F.when(F.size("__removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Takes documents as often as the sources' weights ask: a row for each time."""
     mixed, _, _ = source_mix(docs)
-    return mixed.where("times > 0").withColumn("__time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    return mixed.where("times > 0").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
