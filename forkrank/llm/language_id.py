@@ -23,8 +23,7 @@ from forkrank.llm.memo import Memo, resident
 UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 3, 4)
 _LANE = 40  # bits of a packed count, enough for texts of 10^12 n-grams
-_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())  # such as ½
-_letters = re.compile(rf"[^\W\d_{re.escape(_OTHER_NUMBERS)}]+").findall
+_runs = re.compile(r"[^\W\d_]+").findall  # letters, and signs such as ½
 
 
 def _grams(word: str) -> list[str]:
@@ -64,7 +63,11 @@ class _Detector:
         self.filters = filters
         self.total = _LANE * len(filters.languages)
         self.gram_hits = Memo(self._gram_hits)
-        self.word_hits = Memo(lambda word: sum(map(self.gram_hits.__getitem__, _grams(word))))
+        self.word_hits = Memo(self._word_hits)
+
+    def _word_hits(self, run: str) -> int:
+        words = (run if run.isalpha() else "".join(c if c.isalpha() else " " for c in run)).split()
+        return sum(self.gram_hits[gram] for word in words for gram in _grams(word))
 
     def _gram_hits(self, gram: str) -> int:
         """Packed counts: one for the n-gram itself and one for each language that contains it."""
@@ -74,7 +77,7 @@ class _Detector:
         return (1 << self.total) + sum(1 << _LANE * bit for bit in range(len(self.filters.languages)) if found >> bit & 1)
 
     def detect(self, text: str | None) -> tuple[str, float]:
-        packed = sum(map(self.word_hits.__getitem__, _letters(text.lower()))) if text else 0
+        packed = sum(map(self.word_hits.__getitem__, _runs(text.lower()))) if text else 0
         grams = packed >> self.total
         if not grams or not self.filters.languages:
             return UNDETERMINED, 0.0

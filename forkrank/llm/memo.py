@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
+
 
 class Memo(dict):
     """``memo[key]`` computes ``compute(key)`` once and remembers it.
@@ -38,5 +40,6 @@ def resident(key, build: Callable):
     that workers that serve one job after another hold one model at a time."""
     if _resident[0] != key:
         _resident[:] = None, None  # frees the last one before the next is built
+        pa.default_memory_pool().release_unused()
         _resident[:] = key, build(key)
     return _resident[1]

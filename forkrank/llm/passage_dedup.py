@@ -18,8 +18,6 @@ the exact grouping that follows.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +26,7 @@ from pyspark.sql import functions as F
 from forkrank.config import ensure_checkpoint_dir
 from forkrank.llm.arrow import each, small_batches
 from forkrank.llm.bits import bit_array, may_hold
+from forkrank.llm.memo import resident
 
 MIN_WORDS = 25
 _LAST = (1 << 63) - 1  # rank of documents without an id
@@ -38,14 +37,14 @@ _KNOWN_POWERS = 1 << 18
 _WORD, _SPACE, _LINE, _STOP = 1, 2, 3, 4
 
 
-@cache
-def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """The class of each code point, and a random number for those that words consist of."""
+def _tables(_: str) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """The class of each code point, a random number for those that words consist of, and powers."""
     every = map(chr, range(0x110000))
     classes = np.fromiter((_WORD if c.isalnum() or c == "_" else _SPACE if c.isspace() else 0 for c in every), np.uint8, 0x110000)
     classes[ord("\n")] = _LINE
     classes[[ord(c) for c in ".!?"]] = _STOP
-    return classes, np.where(classes == _WORD, _mixed(np.arange(1, 0x110001, dtype=np.uint64)), np.uint64(0))
+    numbers = np.where(classes == _WORD, _mixed(np.arange(1, 0x110001, dtype=np.uint64)), np.uint64(0))
+    return classes, numbers, {base: _new_powers(base, _KNOWN_POWERS) for base in (_BASE, _INVERSE)}
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -59,11 +58,8 @@ def _new_powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-_known_powers = cache(_new_powers)
-
-
 def _powers(base: int, n: int) -> np.ndarray:
-    return _known_powers(base, _KNOWN_POWERS)[:n] if n <= _KNOWN_POWERS else _new_powers(base, n)
+    return resident("words", _tables)[2][base][:n] if n <= _KNOWN_POWERS else _new_powers(base, n)
 
 
 def _sums(numbers: np.ndarray) -> np.ndarray:
@@ -87,7 +83,7 @@ class _Words:
     def __init__(self, text: str):
         # Only this letter grows in lower case, which would move the offsets.
         codes = np.frombuffer(text.replace("İ", "i").lower().encode("utf-32-le"), np.uint32)
-        classes, numbers = _letters()
+        classes, numbers, _ = resident("words", _tables)
         self.classes = classes[codes]
         self.starts, self.ends = _runs(self.classes == _WORD)
         n = len(self.starts)
@@ -101,19 +97,21 @@ class _Words:
 
     def _between(self, breaks: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = len(self.starts)
-        edges = np.unique(np.concatenate(([0, n], np.searchsorted(self.starts, np.flatnonzero(breaks)))))
+        edges = np.concatenate(([0], self.starts.searchsorted(breaks), [n]))
         first, end = edges[:-1], edges[1:]
+        some = end > first
+        first, end = first[some], end[some]
         return first, end, self.digests(first, end, kind)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, end and digest of each line that has a word."""
-        return self._between(self.classes == _LINE, _WHOLE_LINE)
+        return self._between(np.flatnonzero(self.classes == _LINE), _WHOLE_LINE)
 
     def sentences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same of all sentences, which end with a line or a mark before white space."""
-        stops = self.classes == _STOP
-        stops[:-1] &= self.classes[1:] == _SPACE
-        return self._between(stops | (self.classes == _LINE), _SENTENCE)
+        marks = np.flatnonzero(self.classes >= _LINE)
+        after = self.classes[np.minimum(marks + 1, len(self.classes) - 1)]
+        return self._between(marks[(self.classes[marks] == _LINE) | (after == _SPACE)], _SENTENCE)
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same of all runs of ``n`` words."""
@@ -164,6 +162,8 @@ def repeated_spans(text: str, elsewhere: np.ndarray, min_words: int) -> list[tup
         again = _said_before(digests, distance)
         if len(elsewhere):
             again |= np.isin(digests, elsewhere)
+        if not again.any():
+            return np.zeros(len(words.starts), bool)
         size = len(words.starts) + 1
         return np.cumsum(np.bincount(first[again], minlength=size) - np.bincount(end[again], minlength=size))[:-1] > 0
 
@@ -186,7 +186,8 @@ def _digests(text: Column, min_words: int) -> Column:
     """Digests of the lines and sentences, and the anchors of all windows."""
     def of(text: str) -> np.ndarray:
         words = _Words(text)
-        return np.unique(np.concatenate((words.lines()[2], words.sentences()[2], words.anchors(min_words))))
+        anchors = words.anchors(min_words)
+        return np.concatenate((words.lines()[2], words.sentences()[2], anchors[:1], anchors[1:][anchors[1:] != anchors[:-1]]))
 
     @F.arrow_udf("array<bigint>")
     def digests(texts: pa.Array) -> pa.Array:
@@ -196,15 +197,14 @@ def _digests(text: Column, min_words: int) -> Column:
     return digests(text)
 
 
-def _shared_digests(text: Column, min_words: int, anchors: np.ndarray, shared: np.ndarray | None = None) -> Column:
-    """Digests of the lines and sentences that may be shared, and of the windows whose
-    anchor may be; only those in ``shared``, where it is given."""
+def _candidates(text: Column, min_words: int, shared: np.ndarray) -> Column:
+    """Digests of the lines and sentences that may be shared, and of the windows whose anchor may be."""
     def of(text: str) -> np.ndarray:
         words = _Words(text)
         units = np.concatenate((words.lines()[2], words.sentences()[2]))
-        windows = words.windows(min_words)[2][may_hold(anchors, _place(words.anchors(min_words)))]
-        found = np.unique(np.concatenate((units[may_hold(anchors, _place(units))], windows)))
-        return found if shared is None else found[may_hold(shared, _place(found))]
+        possible = may_hold(shared, _place(words.anchors(min_words)))
+        windows = words.windows(min_words)[2][possible] if possible.any() else np.zeros(0, np.int64)
+        return np.unique(np.concatenate((units[may_hold(shared, _place(units))], windows)))
 
     @F.arrow_udf("array<bigint>")
     def digests(texts: pa.Array) -> pa.Array:
@@ -214,6 +214,16 @@ def _shared_digests(text: Column, min_words: int, anchors: np.ndarray, shared: n
     return digests(text)
 
 
+def _only(digests: Column, shared: np.ndarray) -> Column:
+    """Those that may be shared."""
+
+    @F.arrow_udf("array<bigint>")
+    def only(rows: pa.Array) -> pa.Array:
+        return _lists([row[may_hold(shared, _place(row))] for row in _numbers(rows)])
+
+    return only(digests)
+
+
 def _place(digests: np.ndarray) -> np.ndarray:
     return digests.view(np.uint64) >> np.uint64(2)  # the lowest bits are the kind
 
@@ -251,9 +261,9 @@ def _cut(text: Column, elsewhere: Column, min_words: int) -> Column:
     return cut(text, elsewhere)
 
 
-def _in_several(texts: DataFrame, digests: Column) -> DataFrame:
+def _in_several(rows: DataFrame, digests: Column) -> DataFrame:
     """The digests that stand in documents of several ranks, with the first of these."""
-    return (texts.select("rank", F.explode(digests).alias("digest")).groupBy("digest")
+    return (rows.select("rank", F.explode(digests).alias("digest")).groupBy("digest")
             .agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("digest", "first"))
 
 
@@ -271,10 +281,11 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: s
     rank, key = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), F.xxhash64(text)
     texts = documents.select(rank.alias("rank"), key.alias("text_key"), F.col(text).alias("text"))
     place = F.shiftrightunsigned("digest", 2)
-    anchors = bit_array(_in_several(texts, _digests(F.col("text"), min_words)), place)
-    shared = _in_several(texts, _shared_digests(F.col("text"), min_words, anchors)).checkpoint()
-    found = _shared_digests(F.col("text"), min_words, anchors, bit_array(shared, place))
-    elsewhere = (texts.select("rank", "text_key", F.explode(found).alias("digest")).join(shared, "digest").where("rank > first")
+    possible = bit_array(_in_several(texts, _digests(F.col("text"), min_words)), place)
+    candidates = texts.select("rank", "text_key", _candidates(F.col("text"), min_words, possible).alias("digests")).where("size(digests) > 0").checkpoint()
+    shared = _in_several(candidates, F.col("digests")).checkpoint()
+    found = _only(F.col("digests"), bit_array(shared, place))
+    elsewhere = (candidates.select("rank", "text_key", F.explode(found).alias("digest")).join(shared, "digest").where("rank > first")
                  .groupBy("rank", "text_key").agg(F.collect_list("digest").alias("elsewhere")))
     # The caller's columns travel inside one, so that none can clash.
     keyed = documents.select(rank.alias("rank"), key.alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
