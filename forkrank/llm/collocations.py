@@ -32,7 +32,8 @@ from forkrank.llm.bits import bit_array, may_hold
 
 SEED = 42  # of Spark's xxhash64
 CHUNK_WORDS = 500_000
-CHUNK = "lang string, words array<string>, counts array<long>, items array<int>, pieces array<int>, at array<int>"
+CHUNKS_AT_ONCE = {BATCH_ROWS: 4, "spark.sql.parquet.columnarReaderBatchSize": 4}  # a row is a whole chunk
+CHUNK = "lang string, words array<string>, counts array<long>, items binary, pieces binary, starts binary"
 _ENDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 
 
@@ -62,13 +63,15 @@ class _Chunk:
     def row(self, lang: str) -> pa.RecordBatch:
         items = np.concatenate(self.items)
         words = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
-        return _row(lang, [words, np.bincount(items, minlength=len(words)), items, np.array(self.pieces, np.int32), None])
+        return _row(lang, words, np.bincount(items, minlength=len(words)), items, np.array(self.pieces, np.int32))
 
 
-def _row(lang: str, columns: list) -> pa.RecordBatch:
-    lists = [pa.array([None], pa.list_(pa.int32())) if c is None else
-             pa.ListArray.from_arrays(np.array([0, len(c)], np.int32), c if isinstance(c, pa.Array) else pa.array(c)) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), *lists], ["lang", "words", "counts", "items", "pieces", "at"])
+def _row(lang: str, words: pa.Array, counts: np.ndarray, items: np.ndarray, pieces: np.ndarray, starts: np.ndarray | None = None) -> pa.RecordBatch:
+    """A chunk: numbers in as few bytes as its words need, and a bit for each position where a phrase starts (null: all)."""
+    lists = [pa.ListArray.from_arrays(np.array([0, len(c)], np.int32), c) for c in (words, pa.array(counts, pa.int64()))]
+    packed = [items.astype(np.min_scalar_type(len(words))).tobytes(), pieces.tobytes(), None if starts is None else np.packbits(starts).tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), *lists, *(pa.array([p], pa.binary()) for p in packed)],
+                                      ["lang", "words", "counts", "items", "pieces", "starts"])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +117,19 @@ def _longer(frequent: np.ndarray, length: int, salt: str, grouped: bool):
         for batch in batches:
             for i in range(len(batch)):
                 lang, words = batch["lang"][i].as_py(), batch["words"][i].values
-                items, pieces = (batch[c][i].values.to_numpy() for c in ("items", "pieces"))
-                at = batch["at"][i].values.to_numpy() if length > 1 else np.arange(len(items), dtype=np.int32)  # every word occurs
+                items = np.frombuffer(batch["items"][i].as_py(), np.min_scalar_type(len(words)))
+                pieces, starts = np.frombuffer(batch["pieces"][i].as_py(), np.int32), batch["starts"][i].as_py()
+                at = np.arange(len(items)) if starts is None else np.flatnonzero(np.unpackbits(np.frombuffer(starts, np.uint8), count=len(items)))
                 hashes = _hashes(words, salt)
                 at = at[may_hold(frequent, _mixed([hashes[items[at + k]] for k in range(length)]))]
                 piece = np.repeat(np.arange(len(pieces), dtype=np.int32), pieces)
                 at = at[:-1][(at[1:] == at[:-1] + 1) & (piece[at[:-1]] == piece[at[1:]])]
-                yield _groups(lang, items, at, hashes, length + 1) if grouped else _row(lang, [words, np.zeros(0, np.int64), items, pieces, at])
+                if grouped:
+                    yield _groups(lang, items, at, hashes, length + 1)
+                else:
+                    starts = np.zeros(len(items), bool)
+                    starts[at] = True
+                    yield _row(lang, words, np.zeros(0, np.int64), items, pieces, starts)
     return join
 
 
@@ -157,7 +166,7 @@ def mine_collocations(documents: DataFrame, text: str = "text", lang: str = "lan
     spark = documents.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/collocations-{uuid.uuid4()}"
     small_batches()
-    batch_rows = spark.conf.get(BATCH_ROWS)
+    before = {key: spark.conf.get(key) for key in CHUNKS_AT_ONCE}
 
     def written(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
@@ -171,7 +180,8 @@ def mine_collocations(documents: DataFrame, text: str = "text", lang: str = "lan
     sizes = words.groupBy("lang").agg(F.sum("times").alias("n"))
     counts = {1: words.where(F.col("times") >= min_count)}
     try:
-        spark.conf.set(BATCH_ROWS, 4)  # a row is a whole chunk
+        for key, rows in CHUNKS_AT_ONCE.items():
+            spark.conf.set(key, rows)
         for length in range(1, max_words):
             bits = bit_array(counts[length], _mixed_key(length))
             if length > 1:
@@ -181,7 +191,8 @@ def mine_collocations(documents: DataFrame, text: str = "text", lang: str = "lan
             groups = relation.mapInArrow(_longer(bits, length, salt, True), schema).groupBy("lang", *_keys(length + 1)).agg(F.sum("times").alias("times"))
             counts[length + 1] = written(groups.where(F.col("times") >= min_count), f"phrases{length + 1}")
     finally:
-        spark.conf.set(BATCH_ROWS, batch_rows)
+        for key, rows in before.items():
+            spark.conf.set(key, rows)
     scored = reduce(DataFrame.unionByName, [_scored(counts, k, absorbed if k < max_words else None) for k in range(2, max_words + 1)])
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(F.broadcast(sizes), "lang")  # a row for each language
