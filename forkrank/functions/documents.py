@@ -22,6 +22,15 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_whole_document(text: Column) -> Column:
+    """Like ``parse_document``, but NULL also when anything follows the document.
+
+    The parser stops at the end of the first value.  What follows it cannot
+    be right both inside an array of one element and inside an object."""
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(alone) == 1, child(F.try_parse_json(F.concat(F.lit('{"doc":'), text, F.lit("}"))), "doc"))
+
+
 def variant_type(v: Column) -> Column:
     """The variant's type name as ``schema_of_variant`` spells it (NULL for SQL NULL)."""
     return F.when(v.isNotNull(), F.schema_of_variant(v))

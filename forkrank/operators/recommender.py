@@ -63,13 +63,15 @@ def _exploded_top(recs: DataFrame, owner: str, other: str, owner_out: str, other
                     F.col("rec.rating").cast("float").alias("score")))
 
 
-def top_items_per_user(model: ALSModel, k: int = 10) -> DataFrame:
-    """``user_ix, rank, biz_ix, score``: the k best items per user, rated ones included.
+def top_items_per_user(model: ALSModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """``user_ix, rank, biz_ix, score``: the k best items per user, rated ones included,
+    for every fitted user or for those in ``users``.
 
     MLlib scores users against items block by block and keeps a bounded
     top-k per user, so the users x items matrix is never materialised."""
     user_col, item_col = model.getUserCol(), model.getItemCol()
-    return _exploded_top(model.recommendForAllUsers(k), user_col, item_col, user_col, item_col)
+    found = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
+    return _exploded_top(found, user_col, item_col, user_col, item_col)
 
 
 def top_users_per_item(model: ALSModel, k: int = 10) -> DataFrame:

@@ -23,9 +23,7 @@ def _businesses(spark: SparkSession, source_dir: str) -> DataFrame:
 def select_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurant ids by category or attribute, written as the allow-list."""
     (docs,) = tables(spark, source_dir, "business_docs")
-    path = out(spark, source_dir, "restaurant_ids")
-    io.write_id_list(B.select_restaurants(docs), path)
-    return io.read_id_list(spark, path)
+    return io.read_id_list(spark, io.write_id_list(B.select_restaurants(docs), out(spark, source_dir, "restaurant_ids")))
 
 
 def takeout_flag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,9 +137,9 @@ def typed_businesses(docs: DataFrame) -> DataFrame:
 
 def ingest_business_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed business table; unreadable rows go to a quarantine with their
-    oid and raw text.  Both outputs are replaced on every run."""
+    oid and raw text.  Every run writes both anew."""
     (docs,) = tables(spark, source_dir, "business_docs")
-    B.invalid_documents(docs).write.mode("overwrite").parquet(out(spark, source_dir, "business_quarantine"))
+    write_and_read(B.invalid_documents(docs), out(spark, source_dir, "business_quarantine"))
     return write_and_read(typed_businesses(docs), out(spark, source_dir, "business"))
 
 

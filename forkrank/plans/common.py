@@ -13,7 +13,7 @@ from forkrank.operators.ratings import PreparedRatings, prepare_ratings
 from forkrank.operators.sampling import split_label
 from forkrank.sources.shell import extract_ids
 from forkrank.sources.tables import load_table
-from forkrank.sources.versions import new_version, publish, write_version
+from forkrank.sources.versions import save_version, write_version
 
 
 def tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -51,10 +51,7 @@ def out(spark: SparkSession, source_dir: str, *parts: str) -> str:
 
 def save_model(spark: SparkSession, source_dir: str, name: str, save: Callable[[str], None]) -> str:
     """Save a model as the current version of ``name`` and return its folder."""
-    version = new_version(out(spark, source_dir, "models", name))
-    save(version)
-    publish(spark, version)
-    return version
+    return save_version(spark, out(spark, source_dir, "models", name), save)
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:

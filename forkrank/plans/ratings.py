@@ -16,9 +16,7 @@ from forkrank.sources.tables import REVIEW_COLUMNS, TIP_COLUMNS
 def extract_allow_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow-listed ids from the shell output, written one per line."""
     ids = allow_list(spark, source_dir)
-    path = out(spark, source_dir, "allow_list")
-    io.write_id_list(ids, path)
-    return io.read_id_list(spark, path)
+    return io.read_id_list(spark, io.write_id_list(ids, out(spark, source_dir, "allow_list")))
 
 
 def build_user_index(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,20 +112,22 @@ def update_id_maps(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(extended, out(spark, source_dir, "user_map_extended"))
 
 
-def export_ratings_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every review as integer user, integer business and stars, written as CSV."""
+def _written_ratings_csv(spark: SparkSession, source_dir: str) -> str:
     (reviews,) = tables(spark, source_dir, "reviews")
     unique = distinct_reviews(reviews).select("user_id", "business_id", "stars")
     users = dense_index(unique, "user_id", "_u")
     items = dense_index(unique, "business_id", "_b")
     encoded = (unique.join(users, "user_id").join(items, "business_id")
                .select(F.col("_u").alias("user_id"), F.col("_b").alias("business_id"), "stars"))
-    path = out(spark, source_dir, "ratings_csv")
-    io.write_ratings_csv(encoded, path)
+    return io.write_ratings_csv(encoded, out(spark, source_dir, "ratings_csv"))
+
+
+def export_ratings_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every review as integer user, integer business and stars, written as CSV."""
+    path = _written_ratings_csv(spark, source_dir)
     return spark.read.schema("user_id int, business_id int, stars int").option("header", True).csv(path)
 
 
 def read_ratings_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the ratings CSV of the reviews, then read it back strictly."""
-    export_ratings_csv(spark, source_dir)
-    return io.read_ratings_csv(spark, out(spark, source_dir, "ratings_csv"))
+    return io.read_ratings_csv(spark, _written_ratings_csv(spark, source_dir))

@@ -8,16 +8,19 @@ from pyspark.sql import types as T
 
 from forkrank.operators import business as B
 from forkrank.operators import recommender as R
-from forkrank.operators.metrics import error_report, prediction_coverage as coverage
+from forkrank.operators.metrics import error_report, is_scored, rmse_expr, prediction_coverage as coverage
+from forkrank.operators.ranking import most_rated, ranking_report
 from forkrank.operators.ratings import prepare_ratings
 from forkrank.operators.sampling import fold_of, split_label, subsample
 from forkrank.operators.similarity import nearest_items
 from forkrank.plans.common import out, prepared, rating_split, tables, save_model, write_and_read
 from forkrank.plans.ratings import LEARNING_CURVE_FRACTIONS
+from forkrank.plans.text import tip_stars
 
 # Settings of the recommender runs.
 SCRIPT_SETTINGS = dict(rank=10, reg=1.0, max_iter=10, nonnegative=True)
 NOTEBOOK_SETTINGS = dict(rank=10, reg=0.001, max_iter=10, nonnegative=True)
+COMBINED_SETTINGS = dict(rank=10, reg=0.1, max_iter=10, nonnegative=True)
 EMBEDDING_SETTINGS = dict(rank=8, reg=1.0, max_iter=50, nonnegative=True)
 RANK_GRID = [(8, 1.0), (12, 1.0), (15, 1.0), (20, 1.0)]
 RANK_REG_GRID = [(r, g) for r in (8, 10, 12) for g in (0.001, 0.01, 0.1)]
@@ -96,6 +99,44 @@ def top_items_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(R.top_items_per_user(model, 10), out(spark, source_dir, "top_items_per_user"))
 
 
+def evaluate_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precision, recall and ndcg of each user's ten businesses against those they
+    gave more than three stars in validation, beside the ten most reviewed for all."""
+    s = rating_split(spark, source_dir)
+    ratings = s.ratings.checkpoint()
+    train, liked = ratings.where("split = 'train'"), ratings.where("split = 'validation' and stars > 3")
+    liked = liked.join(train.select("user_ix").distinct(), "user_ix", "left_semi").select("user_ix", "biz_ix").distinct()
+    model = R.fit_recommender(train, **NOTEBOOK_SETTINGS)
+    lists = {"model": R.top_items_per_user(model, 10, liked), "most_reviewed": most_rated(train, 10)}
+    reports = [ranking_report(found, liked, 10).select(F.lit(name).alias("method"), "*") for name, found in lists.items()]
+    return write_and_read(reports[0].unionByName(reports[1]), out(spark, source_dir, "recommendation_quality"))
+
+
+def review_and_tip_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What classifier-rated tips add to the review ratings: rows, users, coverage, and
+    the error over those validation ratings that the reviews alone can predict."""
+    s = rating_split(spark, source_dir)
+    ratings = s.ratings.checkpoint()
+    train, validation = ratings.where("split = 'train'"), ratings.where("split = 'validation'")
+    (reviews,) = tables(spark, source_dir, "reviews")
+    tips = tip_stars(spark, source_dir, reviews.where(split_label(F.col("review_id")) == "train"), "tip_classifier_of_train")
+    columns = ["user_ix", "biz_ix", "stars"]
+    both = train.select(columns).unionByName(write_and_read(tips.select(columns), out(spark, source_dir, "tip_ratings_of_train")))
+    fitted_on = {"reviews": train.select(columns), "reviews_and_tips": both}
+    predicted = validation.select(columns)
+    for name, rows in fitted_on.items():
+        model = R.fit_recommender(rows, **COMBINED_SETTINGS)
+        predicted = R.predict_ratings(model, predicted).withColumnRenamed("prediction", name)
+    comparable = F.when(is_scored(F.col("reviews")), F.col("stars"))
+    errors = predicted.agg(*[x for name in fitted_on for x in (
+        F.count_if(is_scored(F.col(name))).alias(f"scored_{name}"), rmse_expr(comparable, F.col(name)).alias(f"rmse_{name}"))],
+        F.count("*").alias("submitted"))
+    reports = [rows.agg(F.lit(name).alias("training"), F.count("*").alias("train_rows"), F.countDistinct("user_ix").alias("users"))
+               .join(errors.select("submitted", F.col(f"scored_{name}").alias("scored"), F.col(f"rmse_{name}").alias("rmse")))  # one row each
+               for name, rows in fitted_on.items()]
+    return write_and_read(reports[0].unionByName(reports[1]), out(spark, source_dir, "review_and_tip_error"))
+
+
 def top_users_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten best users per business of the model fitted on train."""
     s = rating_split(spark, source_dir)

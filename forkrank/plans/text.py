@@ -111,16 +111,20 @@ def evaluate_text_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return classifier_report(spark, scored, label="label", score="prob_1", prediction="prediction")
 
 
-def rate_tips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """1-5 stars for every distinct tip of an allow-listed business from the
-    1-3-gram classifier fitted on all reviews; writes the tip ratings table."""
-    reviews = tables(spark, source_dir, "reviews")[0]
+def tip_stars(spark: SparkSession, source_dir: str, reviews: DataFrame, model_name: str) -> DataFrame:
+    """Every distinct tip of an allow-listed business with its positive probability and
+    stars, from the 1-3-gram classifier fitted on ``reviews`` and saved as ``model_name``."""
     model = NB.fit_text_classifier(NB.labelled_corpus(reviews), n=3)
-    model = NB.NaiveBayesModel.load(spark, save_model(spark, source_dir, "tip_classifier", model.save))
+    model = NB.NaiveBayesModel.load(spark, save_model(spark, source_dir, model_name, model.save))
     tips = prepared(spark, source_dir).indexed_tips.select("user_ix", "biz_ix", "text").distinct()
     scored = NB.classify_text(model, tips, n=3)
-    rated = scored.select("biz_ix", "user_ix", "text", "prob_1",
-                          X.probability_to_stars(F.col("prob_1")).alias("stars"))
+    return scored.select("biz_ix", "user_ix", "text", "prob_1", X.probability_to_stars(F.col("prob_1")).alias("stars"))
+
+
+def rate_tips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """1-5 stars for every distinct tip of an allow-listed business from the
+    1-3-gram classifier fitted on all reviews; writes the tip ratings table."""
+    rated = tip_stars(spark, source_dir, tables(spark, source_dir, "reviews")[0], "tip_classifier")
     result = write_and_read(rated, out(spark, source_dir, "tip_ratings_scored"))
     write_and_read(result.select("biz_ix", "user_ix", "stars"), out(spark, source_dir, "tip_ratings"))
     return result

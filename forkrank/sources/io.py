@@ -1,5 +1,8 @@
-"""Generic readers and sinks: document collections, JSON lines, id lists,
-rating CSVs and Parquet tables."""
+"""Readers and sinks of exchange files: JSON lines, id lists and rating CSVs.
+
+Every file set is written to a new version of its own (see
+``forkrank.sources.versions``), so that what was read from an earlier one stays.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RATINGS_CSV_HEADER = "user_id,business_id,stars"
-
+from forkrank.sources.versions import save_version
 
-def read_collection(spark: SparkSession, fmt: str, options: dict | None = None,
-                    schema: T.StructType | str | None = None, path: str | None = None) -> DataFrame:
-    """Load a document collection from any Spark data source."""
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path) if path else reader.load()
+RATINGS_CSV_HEADER = "user_id,business_id,stars"
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -27,18 +23,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str |
     return spark.read.schema(schema).json(path)
 
 
-def ingest_json(spark: SparkSession, path: str, table_path: str, mode: str = "append",
-                schema: T.StructType | str | None = None) -> DataFrame:
-    """Load a JSON-lines file into a Parquet table without dropping it first."""
-    df = read_json_lines(spark, path, schema)
-    df.write.mode(mode).parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Register the frames as temporary views and run ``query``."""
     for name, df in tables.items():
@@ -46,10 +30,11 @@ def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query)
 
 
-def write_id_list(ids: DataFrame, path: str, col: str | None = None) -> None:
-    """Distinct ids, one per line, no header, unordered."""
+def write_id_list(ids: DataFrame, root: str, col: str | None = None) -> str:
+    """Distinct ids, one per line, no header, unordered; returns the folder written."""
     name = col or ids.columns[0]
-    ids.select(F.col(name).cast("string").alias("value")).distinct().write.mode("overwrite").text(path)
+    lines = ids.select(F.col(name).cast("string").alias("value")).distinct()
+    return save_version(ids.sparkSession, root, lines.write.text)
 
 
 def read_id_list(spark: SparkSession, path: str, col: str = "business_id") -> DataFrame:
@@ -57,9 +42,10 @@ def read_id_list(spark: SparkSession, path: str, col: str = "business_id") -> Da
     return spark.read.text(path).toDF(col)
 
 
-def write_ratings_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header and no index column."""
-    df.select("user_id", "business_id", "stars").write.mode("overwrite").option("header", True).csv(path)
+def write_ratings_csv(df: DataFrame, root: str) -> str:
+    """CSV with a header and no index column; returns the folder written."""
+    rows = df.select("user_id", "business_id", "stars")
+    return save_version(df.sparkSession, root, rows.write.option("header", True).csv)
 
 
 def read_ratings_csv(spark: SparkSession, path: str, header: str = RATINGS_CSV_HEADER) -> DataFrame:

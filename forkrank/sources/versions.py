@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,19 +44,28 @@ def publish(spark: SparkSession, version: str) -> None:
     files.create(hadoop_path(f"{version}/{_MARKER}")).close()
 
 
+def published_versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """The published folders below ``root``, newest first."""
+    files, hadoop_path = _file_system(spark, root)
+    if files.exists(hadoop_path(root)):
+        for name in sorted((s.getPath().getName() for s in files.listStatus(hadoop_path(root))), reverse=True):
+            if name.startswith(_PREFIX) and files.exists(hadoop_path(f"{root}/{name}/{_MARKER}")):
+                yield f"{root}/{name}"
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest published folder below ``root``."""
-    files, hadoop_path = _file_system(spark, root)
-    if not files.exists(hadoop_path(root)):
-        return None
-    names = sorted((s.getPath().getName() for s in files.listStatus(hadoop_path(root))), reverse=True)
-    return next((f"{root}/{n}" for n in names
-                 if n.startswith(_PREFIX) and files.exists(hadoop_path(f"{root}/{n}/{_MARKER}"))), None)
+    return next(published_versions(spark, root), None)
+
+
+def save_version(spark: SparkSession, root: str, save: Callable[[str], None]) -> str:
+    """Let ``save`` fill a new folder, make it the current version and return it."""
+    version = new_version(root)
+    save(version)
+    publish(spark, version)
+    return version
 
 
 def write_version(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` as the new current version and return a scan of it."""
-    version = new_version(root)
-    df.write.parquet(version)
-    publish(df.sparkSession, version)
-    return df.sparkSession.read.parquet(version)
+    return df.sparkSession.read.parquet(save_version(df.sparkSession, root, df.write.parquet))

@@ -25,8 +25,8 @@ def _rows(rows):
 
 
 def _job(name):
-    from forkrank.plans import business
-    for module in (business, ratings, recommend, sentiment, text):
+    from forkrank.plans import business, reports
+    for module in (business, reports, ratings, recommend, sentiment, text):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
