@@ -33,6 +33,7 @@ JOB_SQL = {
     "restaurant_selection_counts": ("restaurant_selection_totals", True),
     "takeout_flag_counts": ("takeout_states", True),
     "distinct_categories": ("category_usage", True),
+    "audit_allow_list": ("allow_list_audit", True),
     "restaurant_market_report": ("restaurant_market", True),
     "restaurant_review_summary": ("restaurant_activity", True),
     "restaurant_attribute_counts": ("attribute_states", True),
