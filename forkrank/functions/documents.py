@@ -129,21 +129,3 @@ def get_string_array(v: Column) -> Column:
     """Array of strings in given order, repeats kept; non-string elements
     become NULL; NULL when the value is missing, JSON null or not an array."""
     return F.transform(as_array(v), lambda e: get_string(e))
-
-
-def value_type(v: Column) -> Column:
-    """Profile type name of a value: String, Number, Boolean, Array, Object,
-    null (JSON null), Date, Timestamp or BinData."""
-    t = variant_type(v)
-    return (
-        F.when(t == "STRING", "String")
-        .when(t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL"), "Number")
-        .when(t == "BOOLEAN", "Boolean")
-        .when(t.startswith("ARRAY"), "Array")
-        .when(t.startswith("OBJECT"), "Object")
-        .when(t == "VOID", "null")
-        .when(t == "DATE", "Date")
-        .when(t.startswith("TIMESTAMP"), "Timestamp")
-        .when(t == "BINARY", "BinData")
-        .otherwise(t)
-    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkrank.operators.indexing import dense_index, extend_index, frequency_index, id_universe
-from forkrank.operators.ratings import attach_item_index, attach_user_index, distinct_reviews, restrict_to_ids
+from forkrank.operators.ratings import (attach_item_index, attach_user_index, build_business_map, build_user_map,
+                                        distinct_reviews, restrict_to_ids)
 from forkrank.operators.sampling import fractions_holding, split_label, unseen_shares
 from forkrank.plans.common import allow_list, out, prepared, tables, write_and_read
 from forkrank.sources import io
@@ -21,12 +22,13 @@ def extract_allow_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_user_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense user index in ascending id order, written as the user map."""
-    return write_and_read(prepared(spark, source_dir).user_map, out(spark, source_dir, "user_map"))
+    return write_and_read(build_user_map(*tables(spark, source_dir, "reviews", "tips")), out(spark, source_dir, "user_map"))
 
 
 def build_business_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business index over reviews and tips, restricted to the allow-list."""
-    return write_and_read(prepared(spark, source_dir).business_map, out(spark, source_dir, "business_map"))
+    business_map = build_business_map(*tables(spark, source_dir, "reviews", "tips"), allow_list(spark, source_dir))
+    return write_and_read(business_map, out(spark, source_dir, "business_map"))
 
 
 def prepare_rating_triples(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ Naive Bayes review classifier with its evaluation and tip ratings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkrank.functions import text as X
@@ -15,6 +15,7 @@ from forkrank.functions.hashing import salted_bucket
 from forkrank.plans.common import out, prepared, save_model, tables, write_and_read
 
 TOP_TERMS = 20
+TRACKED_TERMS = 12_000  # words that the frequent-items sketch holds for each rating
 
 
 def stop_terms(spark: SparkSession, source_dir: str) -> list[str]:
@@ -131,22 +132,19 @@ def rate_tips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The twenty most frequent content words per star rating.
+    """The twenty most frequent content words per star rating, estimated.
 
-    Counts are exact (one partially aggregated count per (stars, term)),
-    which is within any stated error.  The top 20 is taken in two steps:
-    per hash bucket of the term, then over the buckets' survivors, so no
-    task ever ranks a whole rating's vocabulary."""
+    Tasks keep a frequent-items sketch per rating and only sketches are merged,
+    so what is shuffled does not grow with the vocabulary.  A count is never too
+    low, and too high by at most 0.03% of the rating's words; it is exact while
+    a rating has fewer different words than the sketch tracks.  Words rarer
+    than that error are not reported."""
     stops = stop_terms(spark, source_dir)
     tokens = _reviews(spark, source_dir).select("stars", F.explode(X.content_tokens(F.col("text"), stops)).alias("term"))
-    counts = tokens.groupBy("stars", "term").agg(F.count("*").alias("count_estimate"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("count_estimate").desc(), F.col("term").asc()]
-    local = (counts.withColumn("_b", F.pmod(F.xxhash64("term"), F.lit(buckets)))
-             .withColumn("_r", F.row_number().over(Window.partitionBy("stars", "_b").orderBy(*order)))
-             .where(F.col("_r") <= TOP_TERMS))
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("stars").orderBy(*order)).cast("int"))
-    return ranked.where(F.col("rank") <= TOP_TERMS).select("stars", "rank", "term", "count_estimate")
+    top = tokens.groupBy("stars").agg(F.expr(f"approx_top_k(term, {TOP_TERMS}, {TRACKED_TERMS})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("term"))))
+    return (top.select("stars", F.posexplode(ordered).alias("at", "x"))
+            .select("stars", (F.col("at") + 1).alias("rank"), "x.term", (-F.col("x.less")).alias("count_estimate")))
 
 
 def approx_distinct_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:

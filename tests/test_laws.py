@@ -109,5 +109,11 @@ def test_approx_top_terms_bounds(spark, data_dir):
     reviews = spark.read.parquet(f"{folder}/reviews.parquet").dropDuplicates(["review_id"])
     true = {(r["stars"], r["term"]): r["n"] for r in reviews.select("stars", F.explode(content_tokens(F.col("text"), stops)).alias("term"))
             .groupBy("stars", "term").agg(F.count("*").alias("n")).collect()}
-    for r in rows:
-        assert true[(r["stars"], r["term"])] <= r["count_estimate"]
+    for stars in {s for s, _ in true}:
+        counts = {term: n for (s, term), n in true.items() if s == stars}
+        allowed, got = 0.001 * sum(counts.values()), sorted((r for r in rows if r["stars"] == stars), key=lambda r: r["rank"])
+        assert [r["rank"] for r in got] == list(range(1, min(20, len(counts)) + 1))
+        assert all(counts[r["term"]] <= r["count_estimate"] <= counts[r["term"]] + allowed for r in got)
+        assert [r["count_estimate"] for r in got] == sorted((r["count_estimate"] for r in got), reverse=True)
+        twentieth = sorted(counts.values(), reverse=True)[:20][-1]
+        assert {t for t, n in counts.items() if n > twentieth + allowed} <= {r["term"] for r in got}

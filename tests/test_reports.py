@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forkrank.operators.contrast import contrasting_terms
-from forkrank.operators.profile import profile_schema, profile_table
+from forkrank.operators.profile import document_paths, profile_schema, profile_table
 from forkrank.plans import reports
 
 
@@ -33,3 +33,13 @@ def test_a_table_is_profiled_like_its_documents(spark):
     assert profile_table(rows).dtypes == profile_schema(documents).dtypes
     with pytest.raises(ValueError):
         profile_table(rows.limit(0))
+
+
+def test_paths_of_one_document():
+    document = {"XX": 1, "l": [[{"x": True}], {"x": None}], "": {"": "s"}}
+    paths = {(None, None), ("XX", "Number"), ("l", "Array"), ("l.XX", "Array"), ("l.XX", "Object"), ("l.XX.XX", "Object"),
+             ("l.XX.XX.x", "Boolean"), ("l.XX.x", "null"), ("", "Object"), (".", "String")}
+    assert document_paths(document) == paths | {(path, None) for path, _ in paths}
+    assert {p for p, _ in document_paths(document, exclude=frozenset(["l", ""]))} == {None, "XX", "l", ""}
+    assert {p for p, _ in document_paths(document, exclude=frozenset(["l.x"]))} == {p for p, _ in paths}
+    assert {p for p, _ in document_paths(document, max_depth=1)} == {None, "XX", "l", ""}

@@ -1,15 +1,18 @@
 """Jobs that write tables, run again, restarted or beside each other.  All rows are made up for the tests."""
 
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from forkrank.config import seen_by_executors
 from forkrank.functions import text as X
 from forkrank.operators.flatten import flatten_records
 from forkrank.operators.profile import coverage_report
 from forkrank.plans import ingest, ratings, text
 from forkrank.sources import io
+from forkrank.sources.tables import TIPS
 from forkrank.sources.versions import current_version, new_version, write_version
 from forkrank.streaming import jobs as streams
 
@@ -66,10 +69,28 @@ def test_batch_loads_without_success_markers(spark, split_source, scratch_dir):
         for part in half:
             merged = ingest.merge_tip_rows(spark, part, scratch_dir + "/out/t", scratch_dir + "/out/tq")
         assert rows_of(merged) == rows_of(ingest.merge_tip_rows(spark, tips, scratch_dir + "/all/t", scratch_dir + "/all/tq"))
+        files = set(merged.inputFiles())
+        assert set(ingest.merge_tip_rows(spark, tips, scratch_dir + "/out/t", scratch_dir + "/out/tq").inputFiles()) == files
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
 
 
+def test_a_tip_keeps_its_largest_compliment_count(spark, scratch_dir):
+    results = []
+    for day, text, compliments in [("2019-03-01", None, None), ("2019-03-01", None, 2), ("2019-03-01", None, 1), ("2020-01-05", "", 0)]:
+        tip = spark.createDataFrame([("u", "b", day, text, compliments)], TIPS)
+        results.append(ingest.merge_tip_rows(spark, tip, scratch_dir + "/t", scratch_dir + "/q"))
+    counts = [sorted((str(r.day), r.compliment_count) for r in result.collect()) for result in results]
+    assert counts == [[("2019-03-01", None)], [("2019-03-01", 2)], [("2019-03-01", 2)], [("2019-03-01", 2), ("2020-01-05", 0)]]
+    assert len(results[-1].inputFiles()) == 3  # nothing was added for the smaller count
+
+
+def test_the_default_warehouse_is_refused_on_a_cluster():
+    default = os.path.abspath("spark-warehouse")
+    assert seen_by_executors("local[4]", default) and seen_by_executors("spark://host:7077", "hdfs://shared/warehouse")
+    assert not seen_by_executors("spark://host:7077", default)
+
+
 @pytest.mark.parametrize("stream, batch", [
     (streams.stream_ingest_reviews, ingest.ingest_reviews), (streams.stream_ingest_tips, ingest.ingest_tips),
     (streams.stream_rate_tips, None), (streams.stream_daily_business_reviews, None), (streams.stream_tip_sentiment, None)])
