@@ -17,13 +17,13 @@ from pyspark.sql import types as T
 from forkrank.operators.validation import TIP_KEY, merge_tips, review_problem, tip_problem
 from forkrank.plans.common import out, tables
 from forkrank.sources.tables import REVIEW_COLUMNS, TIP_COLUMNS, TIPS
-from forkrank.sources.versions import holds_data, new_version
+from forkrank.sources.versions import holds_data, new_version, write_files
 
 
 def merge_reviews(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Validate, quarantine and merge reviews into ``table`` on review_id."""
     checked = raw.withColumn("reason", review_problem(raw))
-    checked.where(F.col("reason").isNotNull()).write.parquet(new_version(quarantine))
+    write_files(checked.where(F.col("reason").isNotNull()), new_version(quarantine))
     valid = checked.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS).dropDuplicates(["review_id"])
     if holds_data(spark, table):
         existing = spark.read.parquet(table).select("review_id")
@@ -62,7 +62,7 @@ def merge_tip_rows(spark: SparkSession, raw: DataFrame, table: str, quarantine:
     A tip loaded again with more compliments is appended once more; the returned
     rows hold the largest count."""
     checked = raw.withColumn("reason", tip_problem(raw))
-    checked.where(F.col("reason").isNotNull()).write.parquet(new_version(quarantine))
+    write_files(checked.where(F.col("reason").isNotNull()), new_version(quarantine))
     tips = merge_tips(checked.where(F.col("reason").isNull()))
     tips = tips.select(*TIP_COLUMNS, (F.year("day") * 100 + F.month("day")).alias("month"))
     if holds_data(spark, table):

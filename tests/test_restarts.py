@@ -2,11 +2,13 @@
 
 import glob
 import os
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from forkrank.config import seen_by_executors
+from forkrank.config import output_root
 from forkrank.functions import text as X
 from forkrank.operators.flatten import flatten_records
 from forkrank.operators.profile import coverage_report
@@ -85,10 +87,17 @@ def test_a_tip_keeps_its_largest_compliment_count(spark, scratch_dir):
     assert len(results[-1].inputFiles()) == 3  # nothing was added for the smaller count
 
 
-def test_the_default_warehouse_is_refused_on_a_cluster():
+def test_the_default_warehouse_is_refused_on_a_cluster(spark, scratch_dir, monkeypatch):
+    """Refused only when executors write to disks of their own; a shared one is used."""
     default = os.path.abspath("spark-warehouse")
-    assert seen_by_executors("local[4]", default) and seen_by_executors("spark://host:7077", "hdfs://shared/warehouse")
-    assert not seen_by_executors("spark://host:7077", default)
+    for master in ("local[4]", "local-cluster[3,4,10240]", "spark://host:7077"):
+        session = SimpleNamespace(conf={"spark.sql.warehouse.dir": f"file:{default}"}, sparkContext=SimpleNamespace(master=master))
+        assert output_root(session) == f"{default}/forkrank"
+    assert write_version(spark.range(0), scratch_dir + "/shared").count() == 0
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, folder: os.makedirs(folder))  # no file reaches the driver
+    with pytest.raises(FileNotFoundError):
+        write_version(spark.range(3), scratch_dir + "/apart")
+    assert current_version(spark, scratch_dir + "/apart") is None
 
 
 @pytest.mark.parametrize("stream, batch", [
