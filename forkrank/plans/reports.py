@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkrank.functions import documents as D
-from forkrank.functions.text import content_tokens
+from forkrank.functions import text as X
 from forkrank.operators import business as B
 from forkrank.operators.contrast import contrasting_terms
 from forkrank.operators.ratings import distinct_reviews
@@ -79,7 +79,7 @@ def restaurant_praise_and_complaints(spark: SparkSession, source_dir: str) -> Da
     left out, so that dishes and service show rather than "great"."""
     reviews, lexicon = tables(spark, source_dir, "reviews", "lexicon")
     judging = [r.term for r in lexicon.select(F.lower(F.regexp_replace("term", "[^A-Za-z0-9]", "")).alias("term")).where("term is not null").collect()]
-    words = F.array_distinct(content_tokens(F.col("text"), [*stop_terms(spark, source_dir), *judging]))
+    words = F.array_distinct(X.content_tokens(F.col("text"), [*stop_terms(spark, source_dir), *judging]))
     listed = (distinct_reviews(reviews.select("review_id", "business_id", "stars", "text"))
               .join(allow_list(spark, source_dir), "business_id", "left_semi").select("business_id", "stars", words.alias("words")))
     found = contrasting_terms(listed, "business_id", "words", F.col("stars") > 3, ("praise", "complaint"))
