@@ -8,7 +8,7 @@ from forkrank.operators import naive_bayes as NB
 from forkrank.operators import profile as P
 from forkrank.operators.indexing import dense_index, extend_index, frequency_index
 from forkrank.operators.ratings import prepare_ratings
-from forkrank.operators.sentiment import score_texts
+from forkrank.operators.sentiment import Lexicon, score_texts, sentiment_signal
 from forkrank.functions.documents import parse_document
 
 
@@ -160,3 +160,15 @@ def test_flatten_one_level(spark):
     rows = {r["id"]: r.asDict() for r in flatten_records(df, "v", keep=["id"]).collect()}
     assert rows[0]["c"] == "x,y" and rows[0]["h_m"] == "9" and rows[0]["h_p"] == '{"q":1}'
     assert rows[1]["c"] == "" and rows[1]["n"] == "2" and rows[1]["s"] is None and rows[1]["h_m"] is None
+
+
+def test_only_valence_tokens_are_weighed(spark):
+    """The cost of a token without valence is one set lookup: no neighbour arrays are built for it."""
+    lexicon = Lexicon({"good": 2.0, "bad": -2.0}, frozenset({"very"}), frozenset({"not"}))
+    texts = ["", "very", "GOOD", "so GOOD!", "not very good, but bad", "good x y z not bad", None]
+    signal = sentiment_signal(F.col("text"), lexicon)
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(signal.alias("s"))
+    sums = [0, 0, 2.0, 2.7 + 0.3, 2.3 * -0.75 * 0.5 - 2.3 * 1.5, 2.0 + 2.0 * 0.75, 0]
+    assert [r.s.hits for r in rows.collect()] == [0, 0, 1, 1, 2, 2, 0]
+    assert [round(r.s.score, 9) for r in rows.collect()] == [round(s / (s * s + 15) ** 0.5, 9) for s in sums]
+    assert "arrays_zip" not in rows._jdf.queryExecution().optimizedPlan().toString()
