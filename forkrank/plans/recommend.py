@@ -208,16 +208,16 @@ CURVE_SCHEMA = T.StructType([T.StructField("max_iter", T.IntegerType()),
 
 def rmse_by_iterations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation error for 10..50 iterations on one split (sign-free factors)."""
-    s = rating_split(spark, source_dir)
-    train = s.train.persist()
+    ratings = rating_split(spark, source_dir).ratings.select("user_ix", "biz_ix", "stars", "split").persist()
+    train, validation = (ratings.where(F.col("split") == part) for part in ("train", "validation"))
     try:
         rows = []
         for it in ITERATION_CURVE:
             model = R.fit_recommender(train, rank=8, reg=1.0, max_iter=it, nonnegative=False)
-            rep = error_report(model.transform(s.validation), None).first()
+            rep = error_report(model.transform(validation), None).first()
             rows.append((it, int(rep["scored"]), None if rep["rmse"] is None else float(rep["rmse"])))
     finally:
-        train.unpersist()
+        ratings.unpersist()
     return spark.createDataFrame(rows, CURVE_SCHEMA)
 
 
