@@ -231,19 +231,18 @@ TIMING_SCHEMA = T.StructType([T.StructField("fraction", T.DoubleType()),
 
 
 def _fraction_runs(spark: SparkSession, source_dir: str):
-    ratings = prepared(spark, source_dir).ratings
-    for f in LEARNING_CURVE_FRACTIONS:
-        kept = subsample(ratings, F.col("review_id"), f).withColumn(
-            "split", split_label(F.col("review_id"), train_share=0.9, names=("train", "test")))
-        kept = kept.persist()
-        try:
+    ratings = prepared(spark, source_dir).ratings.persist()
+    split = split_label(F.col("review_id"), train_share=0.9, names=("train", "test"))
+    try:
+        for f in LEARNING_CURVE_FRACTIONS:
+            kept = subsample(ratings, F.col("review_id"), f).select("user_ix", "biz_ix", "stars", split.alias("split"))
             train = kept.where(F.col("split") == "train")
             n_train = train.count()
             model, seconds = R.timed_fit(train, rank=8, reg=1.0, max_iter=50, nonnegative=False)
             rep = error_report(model.transform(kept.where(F.col("split") == "test")), None).first()
             yield f, n_train, rep, seconds
-        finally:
-            kept.unpersist()
+    finally:
+        ratings.unpersist()
 
 
 def rmse_by_fraction(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from forkrank.operators.metrics import error_report
 from forkrank.plans import business, profile, ratings, recommend, sentiment, topics
 
 
@@ -114,3 +115,19 @@ def test_equal_words_give_equal_mixes(spark):
         mixes.setdefault(row.id, []).append((row.texts, row.share))
     assert mixes.keys() == {1, 2, 3, 6} and {n for n, _ in mixes[6]} == {5}
     assert [s for _, s in mixes[1]] == pytest.approx([s for _, s in mixes[2]])
+
+
+@pytest.mark.parametrize("job", [recommend.rmse_by_fraction, recommend.fit_time_by_fraction, recommend.rmse_by_iterations])
+def test_learning_curves_prepare_ratings_once(spark, small, monkeypatch, job):
+    """Every fit and every error report reads the kept ratings, not the review files."""
+    sources = []
+
+    def report(scored, by):
+        leaves = scored._jdf.queryExecution().withCachedData().collectLeaves()
+        sources.append({leaves.apply(i).nodeName() for i in range(leaves.size())})
+        return error_report(scored, by)
+
+    monkeypatch.setattr(recommend, "error_report", report)
+    monkeypatch.setattr(recommend, "ITERATION_CURVE", (1, 2))
+    job(spark, small)
+    assert len(sources) >= 2 and all(any(n.startswith("InMemoryRelation") for n in s) and not any("LogicalRelation" in n for n in s) for s in sources)
