@@ -1,10 +1,9 @@
 """SentencePiece BPE encoding and decoding of whole texts.
 
 The encoder finds the exact merge result without running the merges over the
-text.  An Aho-Corasick automaton gives the longest piece at a position; a piece
-may follow the one before it only if merging the two alone gives back just
-these two; when nothing fits, the position is marked as failed
-and the search steps back.  Every sequence whose neighbours are all compatible
+text.  A trie gives the longest piece at a position; a piece may follow the one
+before it only if merging the two alone gives back just these two; when nothing
+fits, the position is marked as failed and the search steps back.  Every sequence whose neighbours are all compatible
 is the merge result, so the first one found is the answer.
 
 No piece of the usual vocabularies holds a space after another character, or a
@@ -61,18 +60,25 @@ class PieceCodec:
         if not kinds or self.begin is None or self.end is None:
             raise ValueError("the model has no begin and end pieces")
         self.alphabet = {c for piece in self.ids for c in piece}
-        self.pieces = ahocorasick.Automaton()
+        pieces = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in self.ids:
-            self.pieces.add_word(piece, piece)
-        self.pieces.make_automaton()
+            pieces.add_word(piece)
+        self.reach = pieces.longest_prefix  # how far a text goes on like the beginning of any piece
+        self.most = max(map(len, self.ids))
+        self.longest: dict[str, str] = {}  # the longest piece that each beginning of a piece begins with
+        for piece in sorted(self.ids, key=len):
+            for n in range(1, len(piece) + 1):
+                begun = piece[:n]
+                if begun not in self.longest:
+                    self.longest[begun] = begun if begun in self.ids else self.longest.get(begun[:-1], "")
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
         words, parts = self._cuts()
         self.words, self.parts = re.compile(words).findall, re.compile(parts).findall
         self.followers: dict[str, dict[str, bool]] = defaultdict(dict)  # of each piece, whether another may follow
         self.pairs_known = 0
         self.packed_ids = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
-        self.packed_parts = Memo(self._encode_part, max_entries=120_000)
-        self.packed_words = Memo(lambda word: b"".join(map(self.packed_parts.__getitem__, self.parts(word))), max_entries=30_000)
+        self.packed_parts = Memo(self._encode_part, max_entries=60_000)
+        self.packed_words = Memo(lambda word: b"".join(map(self.packed_parts.__getitem__, self.parts(word))), max_entries=120_000)
         self.surfaces = [self._surface(p) for p in proto.pieces]
         self.spaced_ids = {i for piece, i in self.ids.items() if piece[0] == SPACE}
         self.control_ids = {i for i, p in enumerate(proto.pieces) if p.type == CONTROL}
@@ -126,12 +132,10 @@ class PieceCodec:
 
     def _backtrack(self, text: str) -> list[str]:
         """Pieces of ``text``, all of whose characters are pieces."""
-        shorter, size, longest = self.shorter, len(text), {}
-        for last, piece in self.pieces.iter(text):
-            longest[last + 1 - len(piece)] = piece  # later ends are longer
+        shorter, size, reach, longest = self.shorter, len(text), self.reach, self.longest
         found, followers = [""], self.followers[""]
         failed = bytearray(size + 1)
-        at, candidate = 0, longest[0]
+        at, candidate = 0, longest[text[:reach(text)]]
         while True:
             end = at + len(candidate)
             fits = False
@@ -143,7 +147,8 @@ class PieceCodec:
                 found.append(candidate)
                 if end == size:
                     return found[1:]
-                at, followers, candidate = end, self.followers[candidate], longest[end]
+                at, followers, rest = end, self.followers[candidate], text[end:end + self.most]
+                candidate = longest[rest[:reach(rest)]]
             elif shorter[candidate]:
                 candidate = shorter[candidate]
             else:
