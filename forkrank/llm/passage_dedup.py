@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkrank.config import ensure_checkpoint_dir
+from forkrank.config import ensure_checkpoint_dir, shuffles_removed
 from forkrank.llm.arrow import each, small_batches
 from forkrank.llm.bits import bit_array, may_hold
 from forkrank.llm.memo import resident
@@ -281,12 +281,13 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: s
     rank, key = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), F.xxhash64(text)
     texts = documents.select(rank.alias("rank"), key.alias("text_key"), F.col(text).alias("text"))
     place = F.shiftrightunsigned("digest", 2)
-    possible = bit_array(_in_several(texts, _digests(F.col("text"), min_words)), place)
-    candidates = texts.select("rank", "text_key", _candidates(F.col("text"), min_words, possible).alias("digests")).where("size(digests) > 0").checkpoint()
-    shared = _in_several(candidates, F.col("digests")).checkpoint()
-    found = _only(F.col("digests"), bit_array(shared, place))
-    elsewhere = (candidates.select("rank", "text_key", F.explode(found).alias("digest")).join(shared, "digest").where("rank > first")
-                 .groupBy("rank", "text_key").agg(F.collect_list("digest").alias("elsewhere")))
+    with shuffles_removed(documents.sparkSession):
+        possible = bit_array(_in_several(texts, _digests(F.col("text"), min_words)), place)
+        candidates = texts.select("rank", "text_key", _candidates(F.col("text"), min_words, possible).alias("digests")).where("size(digests) > 0").checkpoint()
+        shared = _in_several(candidates, F.col("digests")).checkpoint()
+        found = _only(F.col("digests"), bit_array(shared, place))
+        elsewhere = (candidates.select("rank", "text_key", F.explode(found).alias("digest")).join(shared, "digest").where("rank > first")
+                     .groupBy("rank", "text_key").agg(F.collect_list("digest").alias("elsewhere"))).checkpoint()
     # The caller's columns travel inside one, so that none can clash.
     keyed = documents.select(rank.alias("rank"), key.alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     cut = (keyed.join(elsewhere, ["rank", "text_key"], "left")

@@ -233,6 +233,20 @@ def test_repeated_passages_are_cut_once(spark):
     assert texts[3][span.start:span.end].strip() == passage.upper()
 
 
+def test_finding_repeats_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return set(re.findall(r"shuffle_\d+_\d+_\d+", blocks.mkString(" ")))
+
+    passage = " ".join(f"word{n}" for n in range(40))
+    rows = spark.createDataFrame([(n, f"{n} {passage}") for n in range(4)], "doc_id long, text string")
+    before = shuffle_files()
+    cut = passage_dedup.remove_repeated_passages(rows)
+    assert shuffle_files() <= before
+    assert sorted(r.text.startswith("0 word0") for r in cut.collect()) == [False, False, False, True]
+    assert not shuffle_files() <= before  # the files are found where there are some
+
+
 def test_passages_are_found_inside_sentences(spark):
     rng = random.Random(11)
     words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
