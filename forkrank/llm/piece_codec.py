@@ -3,8 +3,9 @@
 The encoder finds the exact merge result without running the merges over the
 text.  A trie gives the longest piece at a position; a piece may follow the one
 before it only if merging the two alone gives back just these two; when nothing
-fits, the position is marked as failed and the search steps back.  Every sequence whose neighbours are all compatible
-is the merge result, so the first one found is the answer.
+fits, the position is marked as failed and the search steps back.  Every sequence
+whose neighbours are all compatible is the merge result, so the first one found
+is the answer.
 
 No piece of the usual vocabularies holds a space after another character, or a
 mark after a letter, so a text can be cut there without changing the result;
@@ -71,32 +72,29 @@ class PieceCodec:
                 begun = piece[:n]
                 if begun not in self.longest:
                     self.longest[begun] = begun if begun in self.ids else self.longest.get(begun[:-1], "")
-        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
-        words, parts = self._cuts()
-        self.words, self.parts = re.compile(words).findall, re.compile(parts).findall
-        self.followers: dict[str, dict[str, bool]] = defaultdict(dict)  # of each piece, whether another may follow
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), "") for p in self.ids}
+        self.parts = re.compile(self._cuts()).findall
+        self.followers: dict[str, dict[str, str]] = defaultdict(lambda: {"": ""})  # of each piece: what may follow it, by the longest candidate
         self.pairs_known = 0
         self.packed_ids = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
-        self.packed_parts = Memo(self._encode_part, max_entries=60_000)
-        self.packed_words = Memo(lambda word: b"".join(map(self.packed_parts.__getitem__, self.parts(word))), max_entries=120_000)
+        self.packed_parts = Memo(self._encode_part, max_entries=120_000)
         self.surfaces = [self._surface(p) for p in proto.pieces]
         self.spaced_ids = {i for piece, i in self.ids.items() if piece[0] == SPACE}
         self.control_ids = {i for i, p in enumerate(proto.pieces) if p.type == CONTROL}
 
-    def _cuts(self) -> tuple[str, str]:
-        """Patterns of a text's words and of their parts, neither of which a piece
-        crosses.  A word is spaces and what follows them; a part is spaces, then
-        marks, then the rest.  Marks are the signs that no piece holds after a
-        character other than a space or a mark."""
+    def _cuts(self) -> str:
+        """Pattern of a text's parts, which no piece crosses: spaces, then marks,
+        then the rest.  Marks are the signs that no piece holds after a character
+        other than a space or a mark; those beyond U+FFFF are left out, since
+        a pattern compares them one by one."""
         neighbours = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         if "\n" in self.alphabet or any(a != SPACE == b for a, b in neighbours):
-            return r"(?s).+", r"(?s).+"
-        marks = {c for c in self.alphabet if c != SPACE and not c.isalpha() and not c.isdecimal()}
+            return r"(?s).+"
+        marks = {c for c in self.alphabet if c != SPACE and c <= "\uffff" and not c.isalpha() and not c.isdecimal()}
         while late := {b for a, b in neighbours if b in marks and a != SPACE and a not in marks}:
             marks -= late
         signs = re.escape("".join(sorted(marks)))
-        return (rf"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+",
-                rf"\n|{SPACE}*[{signs}]*[^{SPACE}\n{signs}]*" if marks else r"(?s).+")
+        return rf"\n|{SPACE}*[{signs}]*[^{SPACE}\n{signs}]*" if marks else rf"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+"
 
     @staticmethod
     def _surface(piece) -> bytes:
@@ -120,42 +118,53 @@ class PieceCodec:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def _compatible(self, left: str, right: str) -> bool:
-        """Whether merging the two pieces' text alone gives back these two; remembered for next time."""
+        """Whether merging the two pieces' text alone gives back these two."""
+        return self.merge(left + right) == ([left, right] if left else [right])
+
+    def _follower(self, left: str, candidate: str) -> str:
+        """The longest piece that ``candidate`` begins with and that may follow
+        ``left``, empty if none may; remembered for next time."""
         if self.pairs_known >= MAX_PAIRS:
             for known in self.followers.values():
                 known.clear()
+                known[""] = ""
             self.pairs_known = 0
-        self.pairs_known += 1
-        fits = self.merge(left + right) == ([left, right] if left else [right])
-        self.followers[left][right] = fits
+        known, tried = self.followers[left], []
+        while (fits := known.get(candidate)) is None:
+            tried.append(candidate)
+            if self._compatible(left, candidate):
+                fits = candidate
+                break
+            candidate = self.shorter[candidate]
+        known.update(dict.fromkeys(tried, fits))
+        self.pairs_known += len(tried)
         return fits
 
     def _backtrack(self, text: str) -> list[str]:
         """Pieces of ``text``, all of whose characters are pieces."""
-        shorter, size, reach, longest = self.shorter, len(text), self.reach, self.longest
+        shorter, size, reach, longest, most = self.shorter, len(text), self.reach, self.longest, self.most
         found, followers = [""], self.followers[""]
         failed = bytearray(size + 1)
         at, candidate = 0, longest[text[:reach(text)]]
         while True:
-            end = at + len(candidate)
-            fits = False
-            if not failed[end]:
-                fits = followers.get(candidate)
-                if fits is None:
-                    fits = self._compatible(found[-1], candidate)
-            if fits:
-                found.append(candidate)
-                if end == size:
-                    return found[1:]
-                at, followers, rest = end, self.followers[candidate], text[end:end + self.most]
-                candidate = longest[rest[:reach(rest)]]
-            elif shorter[candidate]:
-                candidate = shorter[candidate]
-            else:
+            piece = followers.get(candidate)
+            if piece is None:
+                piece = self._follower(found[-1], candidate)
+            if not piece:
                 failed[at] = 1
-                candidate = found.pop()
+                piece = found.pop()
                 followers = self.followers[found[-1]]
-                at -= len(candidate)
+                at -= len(piece)
+                candidate = shorter[piece]
+            elif failed[at + len(piece)]:
+                candidate = shorter[piece]
+            else:
+                found.append(piece)
+                at += len(piece)
+                if at == size:
+                    return found[1:]
+                followers, rest = self.followers[piece], text[at:at + most]
+                candidate = longest[rest[:reach(rest)]]
 
     def _encode_part(self, part: str) -> bytes:
         """Packed ids of a part."""
@@ -170,8 +179,8 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> bytes:
         """Ids with begin and end, as little-endian unsigned 32-bit integers."""
-        words = self.words(SPACE + text.replace(" ", SPACE)) if text else ()
-        return b"".join(chain((self.begin.to_bytes(4, "little"),), map(self.packed_words.__getitem__, words),
+        parts = self.parts(SPACE + text.replace(" ", SPACE)) if text else ()
+        return b"".join(chain((self.begin.to_bytes(4, "little"),), map(self.packed_parts.__getitem__, parts),
                               (self.end.to_bytes(4, "little"),)))
 
     def decode(self, packed: bytes) -> str:

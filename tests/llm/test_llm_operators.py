@@ -38,6 +38,17 @@ def test_encoding_equals_the_library(spark):
         assert (row.n, row.decoded, row.text) == (len(ids), *[library.decode(ids)] * 2)
 
 
+def test_texts_are_cut_without_slow_comparisons():
+    """Patterns compare characters beyond U+FFFF one by one; texts that hold them still give the library's ids."""
+    codec = piece_codec.PieceCodec(piece_model())
+    assert max(codec.parts.__self__.pattern) <= "\uffff"
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    rare, rng = sorted(c for c in codec.alphabet if c > "\uffff"), random.Random(5)
+    for _ in range(500):
+        text = "".join(rng.choice([*"ab .,!'-\n", *rng.choices(rare, k=4)]) for _ in range(20))
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == [1, *library.encode(text), 2]
+
+
 def test_decoding_arbitrary_ids_equals_the_library():
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     codec, rng = piece_codec.PieceCodec(piece_model()), random.Random(3)
